@@ -1,0 +1,62 @@
+"""Compare a Spark result with the same question asked of DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+
+TABLES = [
+    "cell_versions", "counter_deltas", "delete_requests", "put_lines", "customer_log", "app_log",
+    "audit_lines", "raw_files", "member_lists", "key_requests", "family_settings",
+]
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = f"{data_dir}/{t}.parquet"
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 6)
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    return v
+
+
+def rows_of_spark(df) -> list[tuple]:
+    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
+
+
+def rows_of_sql(data_dir: str, sql: str) -> list[tuple]:
+    con = duck(data_dir)
+    return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
+
+
+def assert_matches_sql(df, data_dir: str, sql: str) -> int:
+    got = rows_of_spark(df)
+    want = rows_of_sql(data_dir, sql)
+    if got != want:
+        gs, ws = set(got), set(want)
+        extra = sorted(gs - ws, key=repr)[:5]
+        missing = sorted(ws - gs, key=repr)[:5]
+        raise AssertionError(
+            f"rows differ: spark {len(got)} vs sql {len(want)}; extra {extra}; missing {missing}"
+        )
+    return len(got)
