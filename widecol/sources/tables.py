@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from widecol.sources.cells import CELL_COLUMNS
 
@@ -53,16 +54,25 @@ def append_cells(cells: DataFrame, table_dir: str, sort: bool = True) -> None:
 
 
 def write_cells(cells: DataFrame, table_dir: str) -> None:
-    """Write a whole new table state (fails if the location already holds one)."""
+    """Write a whole new table state to ``table_dir/cells`` (fails if one is already there)."""
     cells.sortWithinPartitions("family", "row_key").write.mode("errorifexists").partitionBy("family").parquet(
         f"{table_dir}/cells"
     )
 
 
-def read_cells_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """All stored versions of a table."""
-    df = spark.read.parquet(f"{table_dir}/cells")
-    return df.select(*[c for c in ["cell_id", *CELL_COLUMNS] if c in df.columns])
+def read_cells_table(spark: SparkSession, table_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """All stored versions of a table (plus any ``extra`` stored columns).
+
+    The family partition column is read as text whatever its values look
+    like, so a family named '007' stays '007'.
+    """
+    path = f"{table_dir}/cells"
+    inferred = spark.read.parquet(path).schema
+    schema = StructType(
+        [StructField(f.name, StringType(), True) if f.name == "family" else f for f in inferred.fields]
+    )
+    df = spark.read.schema(schema).parquet(path)
+    return df.select(*[c for c in ["cell_id", *CELL_COLUMNS, *extra] if c in df.columns])
 
 
 def write_key_ranges(
