@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+from pyspark.sql import Row
 
 TABLES = [
     "cell_versions", "counter_deltas", "delete_requests", "put_lines", "customer_log", "app_log",
@@ -25,6 +26,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, Row):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -36,7 +39,7 @@ def _norm(v):
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())
     return v
 
 
