@@ -39,13 +39,14 @@ def ipv4_to_long(col: Column | str) -> Column:
 def long_to_ipv4(col: Column | str) -> Column:
     """BIGINT to dotted text: (v >> 24), then bits 16-23, 8-15 and 0-7."""
     v = _c(col)
-    return F.concat_ws(
+    text = F.concat_ws(
         ".",
         F.shiftright(v, 24).cast("string"),
         (F.shiftright(v, 16) % 256).cast("string"),
         (F.shiftright(v, 8) % 256).cast("string"),
         (v % 256).cast("string"),
     )
+    return F.when(v.isNotNull(), text)
 
 
 def mac_to_long(col: Column | str) -> Column:

@@ -42,6 +42,37 @@ def parse_float(col: Column | str, type_name: str = "float") -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(type_name))
 
 
+_SCI = "^(-?)([0-9])(?:\\.([0-9]+))?e([+-]?[0-9]+)$"
+
+
+def _positional(sci_text: Column) -> Column:
+    """``d.ddde+XX`` text in positional form with at least one digit after the point."""
+    sign = F.regexp_extract(sci_text, _SCI, 1)
+    digits = F.regexp_replace(
+        F.concat(F.regexp_extract(sci_text, _SCI, 2), F.regexp_extract(sci_text, _SCI, 3)), "0+$", ""
+    )
+    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
+    point = F.regexp_extract(sci_text, _SCI, 4).try_cast("int") + 1
+    n = F.length(digits)
+    big = F.concat(
+        F.when(n <= point, F.rpad(digits, point, "0")).otherwise(digits.substr(F.lit(1), point)),
+        F.lit("."),
+        F.when(n <= point, F.lit("0")).otherwise(digits.substr(point + 1, n)),
+    )
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)
+    return F.when(sci_text.rlike(_SCI), F.concat(sign, F.when(point > 0, big).otherwise(small)))
+
+
 def float_text(col: Column | str) -> Column:
-    """Shortest decimal text that reads back to the same FLOAT, e.g. 1.0, 95.67."""
-    return _c(col).cast("float").cast("string")
+    """Shortest decimal text that reads back to the same FLOAT, e.g. 1.0, 95.67.
+
+    Tries 1 to 9 significant digits (``%.Ne``) and keeps the first that
+    reads back to the same single-precision value, then writes it in
+    positional form with at least one digit after the point
+    ('10000000000.0', '0.00015'). NaN and infinities keep their JVM text.
+    """
+    f = _c(col).cast("float")
+    tries = F.array(*[F.format_string(f"%.{p}e", f.cast("double")) for p in range(9)])
+    shortest = F.try_element_at(F.filter(tries, lambda t: t.try_cast("float") == f), F.lit(1))
+    text = F.get(F.transform(F.array(shortest), _positional), 0)
+    return F.when(f.isNull(), F.lit(None).cast("string")).otherwise(F.coalesce(text, f.cast("string")))

@@ -19,7 +19,9 @@ _QUOTED_FIELD = ",((?:[^,']++|'(?:[^']++|(?<=\\\\)')*+'?)*+)"
 # One quoted section of a raw field; its quotes are dropped.
 _QUOTED_SECTION = "'((?:[^']++|(?<=\\\\)')*+)'?"
 
-_EMPTY_STRINGS = F.array().cast("array<string>")
+
+def _empty_strings() -> Column:
+    return F.array().cast("array<string>")
 
 
 def java_split(col: Column | str, delimiter_regex: str) -> Column:
@@ -32,7 +34,7 @@ def java_split(col: Column | str, delimiter_regex: str) -> Column:
     stripped = F.regexp_replace(c, f"(?:{delimiter_regex})+\\z", "")
     return (
         F.when(c == "", F.array(F.lit("")))
-        .when(stripped == "", _EMPTY_STRINGS)
+        .when(stripped == "", _empty_strings())
         .otherwise(F.split(stripped, delimiter_regex, -1))
     )
 
@@ -45,7 +47,7 @@ def split_lines(text: Column | str) -> Column:
     """
     c = F.col(text) if isinstance(text, str) else text
     body = F.regexp_replace(c, "\\r?\\n\\z", "")
-    return F.when(c == "", _EMPTY_STRINGS).otherwise(F.split(body, "\\r?\\n", -1))
+    return F.when(c == "", _empty_strings()).otherwise(F.split(body, "\\r?\\n", -1))
 
 
 def quoted_fields(line: Column | str) -> Column:
