@@ -74,10 +74,15 @@ def write_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return lines
 
 
-def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct words (relative error ~``rsd``)."""
+def approx_distinct_words(spark: SparkSession, data_dir: str, lg_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of the number of distinct words.
+
+    A mergeable HLL sketch with 2**``lg_k`` buckets (relative standard error
+    about 1.04 / 2**(lg_k/2), 0.4% at the default), built per partition
+    and merged, so only sketches cross the shuffle.
+    """
     words = tok.words(app_log(spark, data_dir))
-    return words.agg(F.approx_count_distinct("word", rsd).alias("distinct_words"))
+    return words.agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).alias("distinct_words"))
 
 
 def approx_top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -125,8 +130,8 @@ SELECT line_id, 'WARN' AS matched, value FROM app_log WHERE contains(value, 'WAR
 """
 
 SANITIZE_TEXT_SQL = f"""
-SELECT line_id, regexp_replace(value, '{REMOVED_CODE_POINTS.replace(chr(92) * 2, chr(92))}', '', 'g') AS clean,
-       (length(value) - length(regexp_replace(value, '{REMOVED_CODE_POINTS.replace(chr(92) * 2, chr(92))}', '', 'g')))::INT AS removed
+SELECT line_id, regexp_replace(value, '{REMOVED_CODE_POINTS}', '', 'g') AS clean,
+       (length(value) - length(regexp_replace(value, '{REMOVED_CODE_POINTS}', '', 'g')))::INT AS removed
 FROM app_log
 """
 
@@ -143,3 +148,8 @@ SELECT (row_number() OVER (ORDER BY count(*) DESC, host))::INT AS rank, host, co
 FROM app_log WHERE host IS NOT NULL AND contains(value, 'ERROR')
 GROUP BY host ORDER BY count(*) DESC, host LIMIT 5
 """
+
+APPROX_TOP_WORDS_SQL = _WORDS_SQL + """
+SELECT (row_number() OVER (ORDER BY count(*) DESC, word))::INT AS rank, word, count(*) AS n_est
+FROM words GROUP BY word ORDER BY count(*) DESC, word LIMIT 20
+"""
