@@ -75,11 +75,11 @@ def md5_prefix_salt(key: Column | str) -> Column:
 PRESPLIT_KEYS = ["1", "2", "3", "4", "5", "6", "7", "8", "9", "A", "B", "C", "D", "E", "F"]
 
 
-def range_id(key: Column | str, split_keys: list[str] | Column) -> Column:
+def range_id(key: Column | str, split_keys: list[str | bytes] | Column) -> Column:
     """Number of split keys ``<=`` the key, comparing unsigned bytes.
 
-    With n split keys the result is 0..n. ``split_keys`` is a literal list or
-    an ``array<string>`` column.
+    With n split keys the result is 0..n. ``split_keys`` is a literal list
+    (text is compared as its UTF-8 bytes) or an ``array<string>`` column.
     """
     k = _c(key)
     if isinstance(split_keys, Column):
@@ -90,5 +90,6 @@ def range_id(key: Column | str, split_keys: list[str] | Column) -> Column:
         )
     out = F.lit(0)
     for s in split_keys:
-        out = out + F.when(F.lit(s.encode("utf-8")) <= k, 1).otherwise(0)
+        b = s.encode("utf-8") if isinstance(s, str) else bytes(s)
+        out = out + F.when(F.lit(bytearray(b)) <= k, 1).otherwise(0)
     return out

@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 
 from widecol.functions.binary import PRESPLIT_KEYS, md5_prefix_salt, range_id
 from widecol.operators.versions import COORDINATE, newest_cells
-from widecol.session import output_dir, read_table
+from widecol.operators.ranges import assign_ranges, plan_ranges, sample_keys
+from widecol.session import checkpoint_root, output_dir, read_table
 from widecol.sources.cells import read_cells
 from widecol.sources.tables import create_table, write_key_ranges
 
@@ -82,19 +83,19 @@ def write_presplit(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def write_ranged(
     spark: SparkSession, data_dir: str, parts: int = RANGED_PARTS, out_dir: str | None = None
 ) -> DataFrame:
-    """All newest cells in ``parts`` contiguous key ranges with bounds sampled from the data.
+    """All newest cells in at most ``parts`` contiguous key ranges with bounds drawn from the data.
 
-    The range partitioner samples row keys (one per cell), so a range holds
-    roughly total/parts cells; a single key never spans two ranges. Each
-    range is written sorted by key; the result summarises the ranges.
+    Newest cells are checkpointed once (lineage cut, reused for the sample
+    and the write). Split keys come from a bounded sample weighted by cells,
+    so a range holds about total/parts cells and a very heavy key gets a
+    range of its own; a key never spans two ranges. Each range is written to
+    its own folder, sorted by key; the result summarises the ranges.
     """
     out = out_dir or output_dir(spark, "write_ranged")
-    newest = newest_cells(read_cells(spark, data_dir)).select(*COORDINATE, "value")
-    laid = (
-        newest.repartitionByRange(parts, "row_key")
-        .withColumn("range_id", F.spark_partition_id())
-        .sortWithinPartitions("row_key")
-    )
+    checkpoint_root(spark)
+    newest = newest_cells(read_cells(spark, data_dir)).select(*COORDINATE, "value").checkpoint(eager=True)
+    plan = plan_ranges(sample_keys(newest, parts), parts)
+    laid = assign_ranges(newest, plan, parts)
     laid.write.mode("errorifexists").partitionBy("range_id").parquet(f"{out}/cells")
     back = _read_ranges(spark, f"{out}/cells", laid.schema)
     return back.groupBy("range_id").agg(
