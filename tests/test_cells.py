@@ -284,7 +284,6 @@ def test_plan_ranges_isolates_heavy_key():
     for k in sample:
         r = bisect.bisect_right(plan.split_keys, k)
         sizes.setdefault(r, set()).add(k)
-        sizes[r] = sizes[r]
     weights = {r: sum(1 for k in sample if bisect.bisect_right(plan.split_keys, k) == r) for r in sizes}
     hot = bisect.bisect_right(plan.split_keys, b"m-hot")
     assert sizes[hot] == {b"m-hot"} and plan.heavy[hot] > 1
