@@ -58,5 +58,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str):
-    """Read input table ``name`` from ``data_dir``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read input table ``name`` from ``data_dir``, spread over the cluster's cores.
+
+    A table stored as one file with one row group is read by a single task,
+    so text parsing and the first aggregation stage would use one core. Such
+    inputs are spread round-robin over the default parallelism; a table that
+    already arrives in enough splits is left alone (no extra shuffle).
+    """
+    return spread_small_input(spark.read.parquet(table_path(data_dir, name)))
+
+
+def spread_small_input(df):
+    """Round-robin ``df`` over the default parallelism when it has fewer splits than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df

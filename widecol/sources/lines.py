@@ -18,6 +18,19 @@ from widecol.functions.numbers import parse_finite_double
 from widecol.functions.text import java_split, quoted_fields
 
 
+def parse_once(df: DataFrame, keep: list[str], parsed: dict[str, Column]) -> DataFrame:
+    """Compute ``parsed`` columns once per row, next to the ``keep`` columns.
+
+    Catalyst pushes a filter on derived columns below the projection by
+    substituting their definitions, so a filter on a parse result would
+    re-run the parse (and run it before any repartition). Emitting the
+    results through a one-element ``inline`` makes them generator output,
+    which filters cannot be rewritten through.
+    """
+    fields = F.struct(*[c.alias(n) for n, c in parsed.items()])
+    return df.select(*keep, F.inline(F.array(fields)))
+
+
 @dataclass(frozen=True)
 class Parsed:
     """Records that parsed, and the quarantined lines that did not."""
@@ -44,17 +57,17 @@ def parse_delimited(
     """
     numeric = numeric or {}
     regex = "\\" + delimiter if delimiter in "|.^$*+?()[]{}\\" else delimiter
-    parts = java_split(F.col(value_col), regex)
-    df = lines.withColumn("_parts", parts)
+    df = parse_once(lines, [*keep, value_col], {"_parts": java_split(F.col(value_col), regex)})
     fields = {n: F.get(F.col("_parts"), i) for i, n in enumerate(names)}
     parsed = {
         n: (parse_finite_double(fields[n]) if numeric.get(n) == "double" else fields[n]) for n in names
     }
+    df = parse_once(df, [*keep, value_col, "_parts"], parsed)
     reason: Column = F.when(F.size("_parts") < len(names), F.lit("fields"))
     for n in names:
         if n in numeric:
-            reason = reason.when(parsed[n].isNull(), F.lit(n))
-    df = df.select(*keep, value_col, *[parsed[n].alias(n) for n in names], reason.alias("reason"))
+            reason = reason.when(F.col(n).isNull(), F.lit(n))
+    df = df.select(*keep, value_col, *names, reason.alias("reason"))
     records = df.where(F.col("reason").isNull()).drop("reason", value_col)
     rejects = df.where(F.col("reason").isNotNull()).select(*keep, value_col, "reason")
     return Parsed(records, rejects)
@@ -92,7 +105,7 @@ def parse_cell_lines(
         .when(row == "", F.lit("empty_key"))
         .when((n == 6) & (ts6.isNull() | seq6.isNull()), F.lit("version"))
     )
-    df = lines.withColumn("_p", java_split(F.col("value"), ",")).withColumn("reason", reason)
+    df = parse_once(lines, lines.columns, {"_p": java_split(F.col("value"), ",")}).withColumn("reason", reason)
     records = df.where(F.col("reason").isNull()).select(
         "line_id",
         table_of_key.alias("table_name"),
@@ -124,7 +137,7 @@ def parse_named_records(
     count (``n_fields``). A repeated name keeps the last field of that name.
     """
     last_index = {n: i for i, n in enumerate(names)}
-    df = lines.select(*keep, value_col, quoted_fields(F.col(value_col)).alias("_f"))
+    df = parse_once(lines, [*keep, value_col], {"_f": quoted_fields(F.col(value_col))})
     df = df.withColumn("n_fields", F.size("_f").cast("int"))
     ok = F.col("n_fields") == len(names)
     records = df.where(ok).select(
