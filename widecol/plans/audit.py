@@ -31,7 +31,7 @@ _KIND = {"bigint": "long", "int": "int", "float": "float", "string": "string"}
 
 
 def audit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "audit_lines")
+    return read_table(spark, data_dir, "audit_lines", spread=True)
 
 
 def split_audit(spark: SparkSession, data_dir: str) -> Parsed:

@@ -61,7 +61,7 @@ def price_band_etl(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     ``out_dir``; returns the records read back from the stored table.
     """
     out = out_dir or output_dir(spark, "price_band_etl")
-    parsed = parse_customer_log(read_table(spark, data_dir, "customer_log"))
+    parsed = parse_customer_log(read_table(spark, data_dir, "customer_log", spread=True))
     parsed.rejects.write.mode("errorifexists").parquet(f"{out}/quarantine/customer_log")
     table_dir = create_table(spark, f"{out}/tables/{CUSTOMER_TABLE}", CUSTOMER_TABLE, [m.family for m in CUSTOMER_COLUMNS])
     append_cells(customer_cells(in_band(parsed.records)), table_dir)
@@ -70,7 +70,7 @@ def price_band_etl(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def customer_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer log lines that cannot become records, with the reason ('fields' or 'price')."""
-    return parse_customer_log(read_table(spark, data_dir, "customer_log")).rejects.select(
+    return parse_customer_log(read_table(spark, data_dir, "customer_log", spread=True)).rejects.select(
         "line_id", "value", "reason"
     )
 
@@ -81,7 +81,7 @@ def customer_code_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     Uses the same records the flagship stores (one per id, newest line wins),
     computed without the round trip through the table.
     """
-    records = in_band(parse_customer_log(read_table(spark, data_dir, "customer_log")).records)
+    records = in_band(parse_customer_log(read_table(spark, data_dir, "customer_log", spread=True)).records)
     latest = records.groupBy("id").agg(F.max_by(F.struct("customcode", "price"), F.col("line_id")).alias("r"))
     return latest.groupBy(F.col("r.customcode").alias("customcode")).agg(
         F.count(F.lit(1)).alias("n"),

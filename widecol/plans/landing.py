@@ -19,7 +19,7 @@ LEGACY_CHARSET = "GB2312"
 
 def legacy_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the GB2312 landing files, decoded to Unicode."""
-    files = files_under(read_table(spark, data_dir, "raw_files"), LEGACY_AREA)
+    files = files_under(read_table(spark, data_dir, "raw_files", spread=True), LEGACY_AREA)
     return decoded_lines(files, LEGACY_CHARSET)
 
 
@@ -46,4 +46,4 @@ def distinct_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Path and whole UTF-8 text of every non-empty data file directly inside a landing date folder."""
-    return folder_contents(read_table(spark, data_dir, "raw_files"))
+    return folder_contents(read_table(spark, data_dir, "raw_files", spread=True))

@@ -16,7 +16,7 @@ KEYWORDS = ["<name>", "<property>", "<IF>"]
 
 
 def app_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "app_log")
+    return read_table(spark, data_dir, "app_log", spread=True)
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ PUT_TABLES = ["profile", "metrics"]
 
 def parse_put_lines(spark: SparkSession, data_dir: str) -> Parsed:
     """Put lines -> cells of ``profile`` ('u' keys) or ``metrics`` (the rest), plus rejects."""
-    return parse_cell_lines(read_table(spark, data_dir, "put_lines"))
+    return parse_cell_lines(read_table(spark, data_dir, "put_lines", spread=True))
 
 
 def _limits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:

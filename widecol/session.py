@@ -57,15 +57,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str):
-    """Read input table ``name`` from ``data_dir``, spread over the cluster's cores.
-
-    A table stored as one file with one row group is read by a single task,
-    so text parsing and the first aggregation stage would use one core. Such
-    inputs are spread round-robin over the default parallelism; a table that
-    already arrives in enough splits is left alone (no extra shuffle).
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False):
+    """Read input table ``name`` from ``data_dir``.
+
+    With ``spread``, an input that arrives in fewer splits than the cluster
+    has cores (one file with one row group is read by a single task) is
+    spread round-robin first, so CPU-heavy per-line parsing uses every core.
+    Tables that only feed aggregations are not spread: their partial
+    aggregate already shrinks the data before the first shuffle.
     """
-    return spread_small_input(spark.read.parquet(table_path(data_dir, name)))
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread_small_input(df) if spread else df
 
 
 def spread_small_input(df):
