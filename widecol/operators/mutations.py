@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from widecol.functions.binary import bytes_to_long, long_to_bytes
 from widecol.operators.versions import (
     COORDINATE,
-    distinct_versions,
     newest_cells,
     normalize_qualifier,
     ordered_versions,
@@ -106,7 +105,10 @@ def bulk_delete(versions: DataFrame, requests: DataFrame) -> DataFrame:
     change nothing. The result is every remaining distinct stored version.
     """
     rows = requests.where(F.col("family").isNull()).select("table_name", "row_key").distinct()
-    return distinct_versions(versions.join(rows, ["table_name", "row_key"], "left_anti"))
+    kept = versions.join(rows, ["table_name", "row_key"], "left_anti")
+    # Copies share their row, so de-duplicating on (row, cell_id) can reuse
+    # the join's partitioning instead of shuffling again by cell_id.
+    return kept.dropDuplicates(["table_name", "row_key", "cell_id"])
 
 
 def delete_cells(

@@ -39,7 +39,10 @@ def project_columns(
     if families:
         cond = cond | F.col("family").isin(list(families))
     for fam, qual in columns:
-        cond = cond | ((F.col("family") == fam) & (F.coalesce(F.col("qualifier"), F.lit("")) == qual))
+        # A named qualifier is a plain equality, which Parquet can push; only
+        # the empty qualifier also has to match stored nulls.
+        q = F.col("qualifier") == qual if qual else F.coalesce(F.col("qualifier"), F.lit("")) == ""
+        cond = cond | ((F.col("family") == fam) & q)
     return cells.where(cond)
 
 

@@ -80,7 +80,9 @@ def retain_versions(cells: DataFrame, limits: DataFrame, max_limit: int) -> Data
 
 
 def _ranked_versions(cells: DataFrame, keep: Column, bound: int) -> DataFrame:
-    c = normalize_qualifier(distinct_versions(cells))
+    # Re-sent copies share their ts, so collapsing equal timestamps below
+    # also removes them; no separate de-duplication shuffle is needed.
+    c = normalize_qualifier(cells)
     keys = coordinate_of(c)
     by_ts = Window.partitionBy(*keys).orderBy(F.col("ts").desc())
     # dense_rank over ts alone lets Spark cut to `bound` timestamps per
@@ -101,12 +103,14 @@ def ordered_versions(cells: DataFrame, bound: int | None = None) -> DataFrame:
     No collapsing of equal timestamps. With ``bound``, only ranks up to it are
     kept (cut map-side as well).
     """
-    c = normalize_qualifier(distinct_versions(cells))
+    c = normalize_qualifier(cells)
     keys = coordinate_of(c)
     w = Window.partitionBy(*keys).orderBy(
         F.col("ts").desc(), F.col("seq").desc(), F.col("value").desc(), F.col("cell_id").desc()
     )
-    out = c.withColumn("version_rank", F.row_number().over(w))
+    # dense_rank gives re-sent copies one rank, so the version cut can run
+    # map-side; the copies are then dropped inside the coordinate partitions.
+    out = c.withColumn("version_rank", F.dense_rank().over(w))
     if bound is not None:
         out = out.where(F.col("version_rank") <= bound)
-    return out
+    return out.dropDuplicates([*keys, "cell_id"]).withColumn("version_rank", F.col("version_rank").cast("int"))
