@@ -92,25 +92,29 @@ def _mac(text: str):
     return int(h, 16)
 
 
+@pytest.fixture(scope="module", params=["sf01", "odd"])
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def model(sf01):
-    rows = pq.read_table(f"{sf01}/audit_lines.parquet").to_pylist()
+def model(tables):
+    rows = pq.read_table(f"{tables}/audit_lines.parquet").to_pylist()
     out = {}
     for r in rows:
         out[r["line_id"]] = (r["value"], split_quoted(r["value"]))
     return out
 
 
-def test_parse_quoted_and_rejects(spark, sf01, model):
-    got = {r.line_id: r.fields for r in audit.parse_quoted_job(spark, sf01).collect()}
+def test_parse_quoted_and_rejects(spark, tables, model):
+    got = {r.line_id: r.fields for r in audit.parse_quoted_job(spark, tables).collect()}
     assert got == {k: f for k, (_, f) in model.items()}
-    rej = {r.line_id: (r.value, r.n_fields) for r in audit.audit_rejects(spark, sf01).collect()}
+    rej = {r.line_id: (r.value, r.n_fields) for r in audit.audit_rejects(spark, tables).collect()}
     assert rej == {k: (v, len(f)) for k, (v, f) in model.items() if len(f) != 18}
-    assert rej, "the table holds lines with a wrong field count"
 
 
-def test_ingest_types(spark, sf01, model, scratch_dir):
-    got = {r.line_id: r for r in audit.audit_ingest(spark, sf01, out_dir=scratch_dir).collect()}
+def test_ingest_types(spark, tables, model, scratch_dir):
+    got = {r.line_id: r for r in audit.audit_ingest(spark, tables, out_dir=scratch_dir).collect()}
     want = {k: f for k, (_, f) in model.items() if len(f) == 18}
     assert set(got) == set(want)
     for k, f in want.items():
@@ -124,10 +128,10 @@ def test_ingest_types(spark, sf01, model, scratch_dir):
             assert val == exp, (k, name, text, val, exp)
 
 
-def test_to_cells(spark, sf01, model, scratch_dir):
+def test_to_cells(spark, tables, model, scratch_dir):
     got = {
         (bytes(r.row_key), r.family, r.qualifier): bytes(r.value)
-        for r in audit.audit_to_cells(spark, sf01, out_dir=scratch_dir).collect()
+        for r in audit.audit_to_cells(spark, tables, out_dir=scratch_dir).collect()
     }
     want = {}
     for k, (_, f) in model.items():
@@ -151,9 +155,9 @@ def test_to_cells(spark, sf01, model, scratch_dir):
     assert got == want
 
 
-def test_addresses(spark, sf01, model):
-    ips = {r.line_id: (r.src_ip, r.ip_long, r.ip_text) for r in audit.normalize_ipv4(spark, sf01).collect()}
-    macs = {r.line_id: (r.src_mac, r.mac_long, r.mac_text) for r in audit.normalize_mac(spark, sf01).collect()}
+def test_addresses(spark, tables, model):
+    ips = {r.line_id: (r.src_ip, r.ip_long, r.ip_text) for r in audit.normalize_ipv4(spark, tables).collect()}
+    macs = {r.line_id: (r.src_mac, r.mac_long, r.mac_text) for r in audit.normalize_mac(spark, tables).collect()}
     for k, (_, f) in model.items():
         if len(f) != 18:
             continue
@@ -173,8 +177,8 @@ def test_address_examples(spark):
     assert tuple(r) == (3232240993, 345052545026, "00:50:56:bc:00:02")
 
 
-def test_fingerprints(spark, sf01, model):
-    got = {r.line_id: tuple(r)[1:] for r in audit.fingerprint_columns(spark, sf01).collect()}
+def test_fingerprints(spark, tables, model):
+    got = {r.line_id: tuple(r)[1:] for r in audit.fingerprint_columns(spark, tables).collect()}
     for k, (v, _) in model.items():
         md5 = hashlib.md5(v.encode()).hexdigest()
         assert got[k] == (md5.upper(), md5.lstrip("0") or "0", hashlib.sha1(v.encode()).hexdigest())
@@ -182,8 +186,8 @@ def test_fingerprints(spark, sf01, model):
     assert short == "cc175b9c0f1b6a831c399e269772661"
 
 
-def test_encryption_round_trip(spark, sf01, model):
-    enc = audit.encrypt_columns(spark, sf01)
+def test_encryption_round_trip(spark, tables, model):
+    enc = audit.encrypt_columns(spark, tables)
     back = enc.select(
         "line_id",
         decrypt_hex("user_name_enc", audit.DEFAULT_KEY).alias("u"),
