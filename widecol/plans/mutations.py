@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from widecol.functions.binary import bytes_to_long
 from widecol.operators import mutations as ops
-from widecol.operators.reads import bulk_get, multi_get
+from widecol.operators.reads import bulk_get, filter_by_values, multi_get
 from widecol.operators.versions import COORDINATE, newest_cells, retain_versions
 from widecol.session import output_dir, read_table
 from widecol.sources.cells import CELL_COLUMNS, VERSION_COLUMNS, read_cells
@@ -114,6 +114,27 @@ def retain_versions_job(spark: SparkSession, data_dir: str, out_dir: str | None
     return read_cells_table(spark, out, extra=("rank",)).select(*VERSION_COLUMNS, "rank")
 
 
+def delete_by_values_job(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "logs",
+    conditions: tuple[tuple[str, str, bytes], ...] = (("events", "severity", b"7"), ("events", "code", b"E0042")),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Delete whole rows whose newest values meet every column-equals-value condition.
+
+    Rows lacking a tested column are kept (nothing to match). The matching
+    row keys become row-delete requests; the table's remaining distinct
+    versions are written to a new location and returned.
+    """
+    out = out_dir or output_dir(spark, "delete_by_values")
+    stored = read_cells(spark, data_dir, [table])
+    matching = filter_by_values(newest_cells(stored), list(conditions), filter_if_missing=True)
+    requests = matching.select("table_name", "row_key", F.lit(None).cast("string").alias("family")).distinct()
+    write_cells(ops.bulk_delete(stored, requests).select(*VERSION_COLUMNS), out)
+    return read_cells_table(spark, out).select(*VERSION_COLUMNS)
+
+
 def bulk_get_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest cells of every requested row that exists, once per request."""
     requests = read_table(spark, data_dir, "key_requests")
@@ -238,3 +259,14 @@ SELECT k.batch_id, k.pos, k.table_name, k.row_key, w.n IS NOT NULL AS found, coa
 FROM key_requests k LEFT JOIN w USING (table_name, row_key)
 WHERE k.batch_id NOT IN (SELECT batch_id FROM bad)
 """
+
+DELETE_BY_VALUES_SQL = """
+WITH newest AS (
+  SELECT row_key, family, coalesce(qualifier, '') AS qualifier, value FROM cell_versions WHERE table_name = 'logs'
+  QUALIFY row_number() OVER (PARTITION BY row_key, family, coalesce(qualifier, '') ORDER BY ts DESC, seq DESC, value DESC) = 1),
+m AS (SELECT row_key FROM newest GROUP BY row_key
+      HAVING bool_or(family = 'events' AND qualifier = 'severity' AND value = '7'::BLOB)
+         AND bool_or(family = 'events' AND qualifier = 'code' AND value = 'E0042'::BLOB))
+SELECT DISTINCT cell_id, table_name, row_key, family, qualifier, ts, seq, value FROM cell_versions
+WHERE table_name = 'logs' AND row_key NOT IN (SELECT row_key FROM m)
+"""

@@ -80,13 +80,16 @@ def write_key_ranges(
 ) -> None:
     """Store cells as one folder per key range, each file sorted by row key.
 
-    A range partitioning on ``(range, row_key)`` spreads large ranges over
-    several tasks while keeping files non-overlapping and sorted.
+    A range partitioning on ``(range, row_key, family, qualifier)`` spreads a
+    large range over several tasks, and even a single very wide row over
+    several files, while keeping the files of a range non-overlapping and
+    sorted.
     """
     n = num_partitions or cells.sparkSession.sparkContext.defaultParallelism
+    keys = [range_col, "row_key", "family", "qualifier"]
     (
-        cells.repartitionByRange(n, F.col(range_col), F.col("row_key"))
-        .sortWithinPartitions(range_col, "row_key")
+        cells.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
         .write.mode("errorifexists")
         .partitionBy(range_col)
         .parquet(path)
