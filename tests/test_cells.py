@@ -103,6 +103,16 @@ def test_pages_of_two(spark):
     page = paging.scan_page(t, b"2", 2).collect()
     assert sorted(bytes(r.row_key) for r in page) == [b"3", b"4"] and all(r.has_next for r in page)
     assert paging.scan_page(t, b"5", 2).count() == 0
+    first = paging.scan_page(t, None, 2, start=b"2", stop=b"4").collect()
+    assert sorted(bytes(r.row_key) for r in first) == [b"2", b"3"] and not any(r.has_next for r in first)
+    odd = paging.scan_page(t, None, 2, conditions=[("c", "a", b"3")]).collect()
+    assert [bytes(r.row_key) for r in odd] == [b"3"]
+
+
+def test_page_with_versions(spark):
+    t = cells(spark, [("1", "c", "a", "old", 1), ("1", "c", "a", "new", 2), ("2", "c", "a", "x", 1)])
+    got = sorted((bytes(r.row_key), r.rank, bytes(r.value)) for r in paging.scan_page(t, None, 1, versions=2).collect())
+    assert got == [(b"1", 1, b"new"), (b"1", 2, b"old")]
 
 
 def test_global_rank_with_hot_group(spark):

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from widecol.operators.versions import newest_cells
+from widecol.operators.reads import filter_by_values
+from widecol.operators.versions import latest_versions, newest_cells
 from widecol.session import checkpoint_root
 
 _LOCAL_BITS = (1 << 33) - 1
@@ -90,22 +91,44 @@ def page_walk(row_keys: DataFrame, size: int = 10) -> DataFrame:
     return global_rank(row_keys.select("row_key"), ["row_key"]).select("row_key", page.alias("page"), pos.alias("pos"))
 
 
-def scan_page(cells: DataFrame, cursor: bytes | None, size: int = 10) -> DataFrame:
+def scan_page(
+    cells: DataFrame,
+    cursor: bytes | None,
+    size: int = 10,
+    start: bytes | None = None,
+    stop: bytes | None = None,
+    conditions: list[tuple[str, str, bytes]] = (),
+    filter_if_missing: bool = False,
+    versions: int = 1,
+) -> DataFrame:
     """The ``size`` rows after ``cursor`` (exclusive) with their newest cells, plus ``has_next``.
 
-    Only the ``size + 1`` smallest keys after the cursor are kept (a top-k,
-    not a sort of the table); those few keys are then broadcast to pick
-    their cells.
+    ``start`` (inclusive) and ``stop`` (exclusive) bound the scan, for the
+    first page of a range; ``conditions`` keep only rows whose newest values
+    match (see ``filter_by_values``); ``versions`` > 1 returns up to that
+    many versions per cell with ``ts`` and ``rank``. Only the ``size + 1``
+    smallest qualifying keys are kept (a top-k, not a sort of the table);
+    those few keys are then broadcast to pick their cells.
     """
     after = cells if cursor is None else cells.where(F.col("row_key") > F.lit(bytearray(cursor)))
-    head = after.select("row_key").distinct().orderBy("row_key").limit(size + 1)
-    w = Window.orderBy("row_key")
-    head = head.withColumn("_i", F.row_number().over(w)).withColumn(
+    if start is not None:
+        after = after.where(F.col("row_key") >= F.lit(bytearray(start)))
+    if stop is not None:
+        after = after.where(F.col("row_key") < F.lit(bytearray(stop)))
+    candidates = after
+    if conditions:
+        candidates = filter_by_values(newest_cells(after), list(conditions), filter_if_missing)
+    head = candidates.select("row_key").distinct().orderBy("row_key").limit(size + 1)
+    head = head.withColumn("_i", F.row_number().over(Window.orderBy("row_key"))).withColumn(
         "has_next", F.max("_i").over(Window.partitionBy(F.lit(0))) > size
     )
     page = head.where(F.col("_i") <= size).select("row_key", "has_next")
-    rows = newest_cells(after.join(F.broadcast(page.select("row_key")), "row_key", "left_semi"))
-    return rows.join(F.broadcast(page), "row_key").select("row_key", "family", "qualifier", "value", "has_next")
+    chosen = after.join(F.broadcast(page.select("row_key")), "row_key", "left_semi")
+    if versions > 1:
+        rows = latest_versions(chosen, versions).select("row_key", "family", "qualifier", "ts", "value", "rank")
+    else:
+        rows = newest_cells(chosen).select("row_key", "family", "qualifier", "value")
+    return rows.join(F.broadcast(page), "row_key")
 
 
 def first_row(newest_target: DataFrame, cells: DataFrame) -> DataFrame:

@@ -112,6 +112,15 @@ def assemble_rows(newest: DataFrame) -> DataFrame:
     )
 
 
+def assemble_row_maps(newest: DataFrame) -> DataFrame:
+    """Nest each row's newest cells as a ``family -> qualifier -> value`` map."""
+    keys = [c for c in ("table_name", "row_key") if c in newest.columns]
+    per_family = newest.groupBy(*keys, "family").agg(
+        F.map_from_entries(F.collect_list(F.struct("qualifier", "value"))).alias("_q")
+    )
+    return per_family.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("family", "_q"))).alias("cells"))
+
+
 def format_rows(newest: DataFrame, long_qualifiers: tuple[str, ...] = ("counter",)) -> DataFrame:
     """``key:(qualifier,value)(qualifier,value)...`` per row, cells in qualifier order.
 

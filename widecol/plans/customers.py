@@ -36,8 +36,14 @@ def parse_customer_log(lines: DataFrame) -> Parsed:
 
 
 def in_band(records: DataFrame, low: float = PRICE_LOW, high: float = PRICE_HIGH) -> DataFrame:
-    """Records with ``low <= price <= high`` (inclusive), as the SQL step of the pipeline."""
-    return records.where(F.col("price").between(low, high))
+    """Records with ``low <= price <= high`` (inclusive): the SQL step of the pipeline.
+
+    The records frame is passed to ``spark.sql`` directly, so no temporary
+    view is registered in the session.
+    """
+    return records.sparkSession.sql(
+        "SELECT * FROM {records} WHERE price >= {low} AND price <= {high}", records=records, low=low, high=high
+    )
 
 
 def customer_cells(records: DataFrame) -> DataFrame:

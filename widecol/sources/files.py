@@ -22,6 +22,18 @@ def read_landing(spark: SparkSession, path: str, recursive: bool = True) -> Data
     return spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower()).load(path)
 
 
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the text files under ``path`` as ``value`` (one row per line)."""
+    return spark.read.text(path)
+
+
+def write_lines(df: DataFrame, path: str, columns: list[str], sep: str = " ") -> None:
+    """Save rows as text lines, the columns joined by ``sep`` (e.g. ``key value``)."""
+    df.select(F.concat_ws(sep, *[F.col(c).cast("string") for c in columns]).alias("value")).write.mode(
+        "errorifexists"
+    ).text(path)
+
+
 def file_name(path: Column | str = "path") -> Column:
     c = F.col(path) if isinstance(path, str) else path
     return F.regexp_extract(c, "[^/]*$", 0)

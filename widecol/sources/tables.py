@@ -96,6 +96,29 @@ def write_key_ranges(
     )
 
 
+def save_table(df: DataFrame, name: str, replace: bool = False) -> None:
+    """Save ``df`` as catalog table ``name`` (``db.table`` allowed).
+
+    Without ``replace`` an existing table is left unchanged; with it, the
+    table is dropped and written again.
+    """
+    df.write.mode("overwrite" if replace else "ignore").format("parquet").saveAsTable(name)
+
+
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Drop a catalog table; a missing table is not an error."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def table_exists(spark: SparkSession, name: str) -> bool:
+    return spark.catalog.tableExists(name)
+
+
+def list_tables(spark: SparkSession, database: str | None = None) -> list[str]:
+    """Names of the non-temporary tables of a database (the current one by default)."""
+    return sorted(t.name for t in spark.catalog.listTables(database) if not t.isTemporary)
+
+
 # Snapshots live in the session catalog: a named managed table per copy,
 # inside one database whose location is under the shared output folder.
 SNAPSHOT_DATABASE = "widecol_snapshots"
