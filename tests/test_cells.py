@@ -298,3 +298,30 @@ def test_plan_ranges_isolates_heavy_key():
     hot = bisect.bisect_right(plan.split_keys, b"m-hot")
     assert sizes[hot] == {b"m-hot"} and plan.heavy[hot] > 1
     assert all(w <= 1.5 * len(sample) / 64 for r, w in weights.items() if r != hot)
+
+
+def test_catalog_tables_and_text_lines(spark, scratch_dir):
+    from widecol.sources.files import read_text_lines, write_lines
+    from widecol.sources.tables import drop_table, list_tables, save_table, table_exists
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS t_ops LOCATION '{scratch_dir}/db'")
+    first = spark.createDataFrame([("1", "aa"), ("2", "bb")], "key string, value string")
+    save_table(first, "t_ops.pairs")
+    save_table(spark.createDataFrame([("9", "zz")], "key string, value string"), "t_ops.pairs")
+    assert table_exists(spark, "t_ops.pairs") and spark.table("t_ops.pairs").count() == 2
+    save_table(spark.createDataFrame([("9", "zz")], "key string, value string"), "t_ops.pairs", replace=True)
+    assert [r.key for r in spark.table("t_ops.pairs").collect()] == ["9"]
+    assert list_tables(spark, "t_ops") == ["pairs"]
+    drop_table(spark, "t_ops.pairs")
+    drop_table(spark, "t_ops.pairs")
+    assert not table_exists(spark, "t_ops.pairs")
+    write_lines(first, f"{scratch_dir}/pairs", ["key", "value"])
+    assert sorted(r.value for r in read_text_lines(spark, f"{scratch_dir}/pairs").collect()) == ["1 aa", "2 bb"]
+
+
+def test_row_maps(spark):
+    from widecol.operators.records import assemble_row_maps
+
+    t = cells(spark, [("r", "f1", "a", "x", 1), ("r", "f1", "b", "y", 1), ("r", "f2", "c", "z", 1), ("r", "f1", "a", "w", 2)])
+    got = assemble_row_maps(newest_cells(t)).first().cells
+    assert {f: {q: bytes(v) for q, v in m.items()} for f, m in got.items()} == {"f1": {"a": b"w", "b": b"y"}, "f2": {"c": b"z"}}
