@@ -44,3 +44,28 @@ def test_no_python_rows_or_cartesian_steps(spark, sf01, job):
     plan = executed(job(spark, sf01))
     for op in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert op not in plan, (job.__name__, op)
+
+
+def test_bucketed_cells_resolve_and_join_without_moving_the_table(spark, sf01, scratch_dir):
+    from widecol.operators.reads import bulk_get
+    from widecol.operators.versions import newest_cells
+    from widecol.sources.cells import read_cells, read_cells_catalog
+    from widecol.sources.tables import save_bucketed_cells
+    from widecol.session import read_table
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS bucketed LOCATION '{scratch_dir}/db'")
+    save_bucketed_cells(read_cells(spark, sf01), "bucketed.cells", 8)
+    stored = read_cells_catalog(spark, "bucketed.cells")
+    assert "Exchange" not in executed(newest_cells(stored))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        requests = read_table(spark, sf01, "key_requests")
+        got = bulk_get(requests, stored)
+        plan = executed(got)
+        scans = [line for line in plan.splitlines() if "FileScan" in line and "bucketed.cells" in line]
+        assert scans and all("Bucketed: true" in line for line in scans)
+        assert plan.count("Exchange") == 2, plan
+        want = bulk_get(requests, read_cells(spark, sf01))
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

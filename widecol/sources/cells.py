@@ -35,6 +35,14 @@ def read_cells(
     return df
 
 
+def read_cells_catalog(spark: SparkSession, name: str, tables: list[str] | None = None) -> DataFrame:
+    """Stored versions from catalog table ``name`` (for instance one saved bucketed by row key)."""
+    df = spark.table(name)
+    if tables:
+        df = df.where(F.col("table_name").isin(tables))
+    return df
+
+
 def empty_cells(spark: SparkSession) -> DataFrame:
     """An empty cell frame with the standard schema."""
     return spark.createDataFrame([], CELL_SCHEMA)

@@ -105,6 +105,22 @@ def save_table(df: DataFrame, name: str, replace: bool = False) -> None:
     df.write.mode("overwrite" if replace else "ignore").format("parquet").saveAsTable(name)
 
 
+def save_bucketed_cells(cells: DataFrame, name: str, buckets: int) -> None:
+    """Save cells as catalog table ``name`` bucketed and sorted by ``(table_name, row_key)``.
+
+    Grouping by coordinate and joining on the row key then need no shuffle
+    of the stored side: newest-version resolution runs bucket by bucket, and
+    a key set joined to the table is the only side that moves.
+    """
+    (
+        cells.write.mode("errorifexists")
+        .format("parquet")
+        .bucketBy(buckets, "table_name", "row_key")
+        .sortBy("table_name", "row_key")
+        .saveAsTable(name)
+    )
+
+
 def drop_table(spark: SparkSession, name: str) -> None:
     """Drop a catalog table; a missing table is not an error."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
