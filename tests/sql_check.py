@@ -1,4 +1,4 @@
-"""Compare a Spark result with the same question asked of DuckDB over the same tables."""
+"""Compare a Spark result with the same question asked in SQL of DuckDB over the same tables."""
 
 from __future__ import annotations
 

@@ -42,7 +42,7 @@ def split_quoted(line: str, delim: str = ",", quote: str = "'") -> list[str]:
     return fields
 
 
-def test_reference_example(spark):
+def test_documented_example(spark):
     line = ",'ab\\'c',bcd,,'ce\\',d','ce,c','bcd',"
     got = spark.createDataFrame([(line,)], "value string").select(quoted_fields("value")).first()[0]
     assert got == ["", "ab\\'c", "bcd", "", "ce\\',d", "ce,c", "bcd", ""]
