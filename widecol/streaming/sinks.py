@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 DEFAULT_TRIGGER = {"processingTime": "1 second"}
@@ -61,7 +62,13 @@ def read_batches(spark: SparkSession, folder: str, schema: str | None = None) ->
     reader = spark.read.option("basePath", folder)
     if schema:
         reader = reader.schema(f"{schema}, batch_id bigint")
-    return reader.parquet(f"{folder}/batch_id=*")
+    try:
+        return reader.parquet(f"{folder}/batch_id=*")
+    except AnalysisException:
+        if not schema:
+            raise
+        # No micro-batch has completed yet: the result is empty.
+        return spark.createDataFrame([], f"{schema}, batch_id bigint")
 
 
 def latest_by_key(updates: DataFrame, keys: list[str]) -> DataFrame:
