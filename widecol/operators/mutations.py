@@ -40,16 +40,23 @@ def put_changes(cells: DataFrame, puts: DataFrame) -> DataFrame:
     """Coordinates whose newest value a batch of puts changes, with old and new values.
 
     Only coordinates the puts touch can change, so the stored side is cut to
-    those coordinates first.
+    those coordinates first. One aggregate then yields, per coordinate, the
+    newest stored version (before) and the newest of stored and put versions
+    (after).
     """
-    p = normalize_qualifier(puts.select(*CELL_COLUMNS))
+    p = normalize_qualifier(puts.select(*CELL_COLUMNS)).withColumn("_stored", F.lit(False))
     touched = p.select(*COORDINATE).distinct()
-    base = normalize_qualifier(cells.select(*CELL_COLUMNS)).join(touched, COORDINATE, "left_semi")
-    before = newest_cells(base).select(*COORDINATE, F.col("value").alias("old_value"))
-    after = newest_cells(base.unionByName(p)).select(*COORDINATE, F.col("value").alias("new_value"))
-    joined = after.join(before, COORDINATE, "left")
-    changed = F.col("old_value").isNull() | (F.col("old_value") != F.col("new_value"))
-    return joined.where(changed).select(*COORDINATE, "old_value", "new_value")
+    base = (
+        normalize_qualifier(cells.select(*CELL_COLUMNS))
+        .join(touched, COORDINATE, "left_semi")
+        .withColumn("_stored", F.lit(True))
+    )
+    version = F.struct("ts", "seq", "value")
+    both = base.unionByName(p).groupBy(*COORDINATE).agg(
+        F.max(F.when(F.col("_stored"), version)).alias("_before"), F.max(version).alias("_after")
+    )
+    old, new = F.col("_before.value"), F.col("_after.value")
+    return both.where(old.isNull() | (old != new)).select(*COORDINATE, old.alias("old_value"), new.alias("new_value"))
 
 
 @dataclass(frozen=True)
