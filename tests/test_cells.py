@@ -325,3 +325,11 @@ def test_row_maps(spark):
     t = cells(spark, [("r", "f1", "a", "x", 1), ("r", "f1", "b", "y", 1), ("r", "f2", "c", "z", 1), ("r", "f1", "a", "w", 2)])
     got = assemble_row_maps(newest_cells(t)).first().cells
     assert {f: {q: bytes(v) for q, v in m.items()} for f, m in got.items()} == {"f1": {"a": b"w", "b": b"y"}, "f2": {"c": b"z"}}
+
+
+def test_command_line_runs_a_job(spark, sf001, scratch_dir):
+    from widecol.__main__ import main
+    from widecol.plans import JOBS
+
+    assert main(["word_count", sf001, f"{scratch_dir}/wc"]) == 0
+    assert spark.read.parquet(f"{scratch_dir}/wc").count() == JOBS["word_count"](spark, sf001).count()
