@@ -151,3 +151,13 @@ def test_row_estimates_and_quantiles(spark, sf01):
             v = qs[t][name]
             ranks = [i + 1 for i, w in enumerate(ws) if w == v]
             assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1, (t, name, v)
+
+
+def test_strict_parsing(spark):
+    import pytest
+
+    good = spark.createDataFrame([(1, "C1|c|k|120")], "line_id bigint, value string")
+    assert parse_customer_log(good).strict().count() == 1
+    bad = spark.createDataFrame([(1, "C1|c|k|120"), (2, "C2|c")], "line_id bigint, value string")
+    with pytest.raises(ValueError):
+        parse_customer_log(bad).strict()

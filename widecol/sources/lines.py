@@ -38,6 +38,15 @@ class Parsed:
     records: DataFrame
     rejects: DataFrame
 
+    def strict(self) -> DataFrame:
+        """The records, or an error if any line was rejected (strict loads).
+
+        Runs one short job over the rejects (it stops at the first one).
+        """
+        if not self.rejects.isEmpty():
+            raise ValueError("input holds lines that do not parse; see the rejects frame")
+        return self.records
+
 
 def parse_delimited(
     lines: DataFrame,
