@@ -40,6 +40,7 @@ JOBS = {
     "assemble_rows": rows.assemble_rows_job,
     "first_row": paging.first_row_job,
     "scan_page": paging.scan_page_job,
+    "scan_versions_page": paging.scan_versions_page,
     "page_index": paging.page_index_job,
     "page_walk": paging.page_walk_job,
     "salt_keys": layout.salt_keys,

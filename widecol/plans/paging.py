@@ -36,6 +36,18 @@ def scan_page_job(
     return paging.scan_page(read_cells(spark, data_dir, [table]), cursor, size)
 
 
+def scan_versions_page(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "metrics",
+    cursor: bytes = b"5",
+    size: int = PAGE_SIZE,
+    versions: int = 3,
+) -> DataFrame:
+    """The next page of ``size`` rows after ``cursor`` with up to ``versions`` ranked versions per cell."""
+    return paging.scan_page(read_cells(spark, data_dir, [table]), cursor, size, versions=versions)
+
+
 def page_index_job(spark: SparkSession, data_dir: str, table: str = "profile", size: int = PAGE_SIZE) -> DataFrame:
     """Index of every page of ``size`` rows of a table, computed at once."""
     keys = read_cells(spark, data_dir, [table]).select("row_key").distinct()
@@ -84,3 +96,15 @@ WITH k AS (SELECT DISTINCT row_key FROM cell_versions WHERE table_name = 'metric
 r AS (SELECT row_key, row_number() OVER (ORDER BY row_key) AS rn FROM k)
 SELECT row_key, ((rn - 1) // 10 + 1)::INT AS page, ((rn - 1) % 10 + 1)::INT AS pos FROM r
 """
+
+SCAN_VERSIONS_PAGE_SQL = """
+WITH v AS (SELECT DISTINCT cell_id, row_key, family, coalesce(qualifier, '') AS qualifier, ts, seq, value
+           FROM cell_versions WHERE table_name = 'metrics' AND row_key > '5'::BLOB),
+top AS (SELECT row_key, row_number() OVER (ORDER BY row_key) AS i FROM (SELECT DISTINCT row_key FROM v)
+        ORDER BY row_key LIMIT 11),
+c AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier, ts
+                                                 ORDER BY seq DESC, value DESC, cell_id DESC) = 1),
+r AS (SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC) AS rank FROM c)
+SELECT r.row_key, family, qualifier, ts, value, rank::INT AS rank, (SELECT count(*) FROM top) > 10 AS has_next
+FROM r JOIN top USING (row_key) WHERE top.i <= 10 AND rank <= 3
+"""
