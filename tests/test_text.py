@@ -161,3 +161,28 @@ def test_strict_parsing(spark):
     bad = spark.createDataFrame([(1, "C1|c|k|120"), (2, "C2|c")], "line_id bigint, value string")
     with pytest.raises(ValueError):
         parse_customer_log(bad).strict()
+
+
+def _java_split(s: str, sep: str) -> list[str]:
+    """Model of String.split with a single-character separator: trailing empty strings removed."""
+    if s == "":
+        return [""]
+    parts = s.split(sep)
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def test_java_split_matches_model(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=200, deadline=None)
+    @given(st.lists(st.text(alphabet="a|, \t\n", max_size=8), min_size=1, max_size=25))
+    def check(values):
+        df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+        got = {r.i: (r.p, r.c) for r in df.select("i", java_split("v", "\\|").alias("p"), java_split("v", ",").alias("c")).collect()}
+        for i, v in enumerate(values):
+            assert got[i] == (_java_split(v, "|"), _java_split(v, ",")), v
+
+    check()

@@ -17,7 +17,7 @@ from widecol.functions.binary import hex_upper
 from widecol.functions.text import utf8_text
 from widecol.operators.reads import filter_by_values, get_row, project_columns, scan_range
 from widecol.operators.versions import COORDINATE, distinct_versions, latest_versions, newest_cells
-from widecol.session import output_dir, read_table
+from widecol.session import output_dir
 from widecol.sources.cells import VERSION_COLUMNS, read_cells
 from widecol.sources.tables import snapshot_table as store_snapshot
 

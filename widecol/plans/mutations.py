@@ -18,7 +18,7 @@ from widecol.operators.versions import COORDINATE, newest_cells, retain_versions
 from widecol.session import output_dir, read_table
 from widecol.sources.cells import CELL_COLUMNS, VERSION_COLUMNS, read_cells
 from widecol.sources.lines import Parsed, parse_cell_lines
-from widecol.sources.tables import append_cells, create_table, read_cells_table, write_cells
+from widecol.sources.tables import append_cells, read_cells_table, write_cells
 
 PUT_TABLES = ["profile", "metrics"]
 
