@@ -199,3 +199,14 @@ def test_encryption_round_trip(spark, tables, model):
     assert {r.line_id: (r.u, r.p) for r in back} == want
     assert all(r.wrong is None for r in back)
     assert all(r.user_name_enc == r.user_name_enc.upper() for r in back)
+
+
+def test_float_text_is_shortest_with_ties_to_even(spark):
+    from widecol.functions.numbers import float_text
+
+    # exact ties at the shortest length, large and tiny magnitudes, negatives
+    values = [59407.8125, 3203915.25, 0.5, 1.0, 95.67, -2.5e-7, 1e10, 1.4e-45, 3.4e38, 123456789.0, 0.0]
+    df = spark.createDataFrame([(v,) for v in values], "x float")
+    got = [r.t for r in df.select(float_text("x").alias("t")).collect()]
+    want = [np.format_float_positional(np.float32(v), unique=True, trim="0") for v in values]
+    assert got == want

@@ -63,16 +63,42 @@ def _positional(sci_text: Column) -> Column:
     return F.when(sci_text.rlike(_SCI), F.concat(sign, F.when(point > 0, big).otherwise(small)))
 
 
+def _even_on_tie(x: Column) -> Column:
+    """Given ``x.s`` (shortest ``%.Ne`` text, rounded half-up) and ``x.l`` (the same value with 30
+    digits), step an odd last digit down when the dropped digits are exactly one half."""
+    s, l = x["s"], x["l"]
+    digits = F.concat(F.regexp_extract(s, _SCI, 2), F.regexp_extract(s, _SCI, 3))
+    n = F.length(digits)
+    long_digits = F.concat(F.regexp_extract(l, _SCI, 2), F.regexp_extract(l, _SCI, 3))
+    same_exponent = F.regexp_extract(s, _SCI, 4).try_cast("int") == F.regexp_extract(l, _SCI, 4).try_cast("int")
+    last = digits.substr(n, F.lit(1)).try_cast("int")
+    tie = same_exponent & long_digits.substr(n + 1, F.lit(40)).rlike("^50*$") & (last % 2 == 1)
+    stepped = F.concat(digits.substr(F.lit(1), n - 1), (last - 1).cast("string"))
+    even = F.concat(
+        F.regexp_extract(s, _SCI, 1),
+        stepped.substr(F.lit(1), F.lit(1)),
+        F.when(n > 1, F.concat(F.lit("."), stepped.substr(F.lit(2), n))).otherwise(F.lit("")),
+        F.lit("e"),
+        F.regexp_extract(s, _SCI, 4),
+    )
+    return F.when(tie, even).otherwise(s)
+
+
 def float_text(col: Column | str) -> Column:
     """Shortest decimal text that reads back to the same FLOAT, e.g. 1.0, 95.67.
 
-    Tries 1 to 9 significant digits (``%.Ne``) and keeps the first that
-    reads back to the same single-precision value, then writes it in
-    positional form with at least one digit after the point
-    ('10000000000.0', '0.00015'). NaN and infinities keep their JVM text.
+    Tries 1 to 9 significant digits (``%.Ne``, stopping at the first that
+    reads back to the same single-precision value), breaks an exact tie
+    towards the even digit, and writes the result in positional form with at
+    least one digit after the point ('10000000000.0', '0.00015'). NaN and
+    infinities keep their JVM text.
     """
     f = _c(col).cast("float")
-    tries = F.array(*[F.format_string(f"%.{p}e", f.cast("double")) for p in range(9)])
-    shortest = F.try_element_at(F.filter(tries, lambda t: t.try_cast("float") == f), F.lit(1))
-    text = F.get(F.transform(F.array(shortest), _positional), 0)
+    d = f.cast("double")
+    tries = [F.format_string(f"%.{p}e", d) for p in range(9)]
+    shortest = F.coalesce(*[F.when(t.try_cast("float") == f, t) for t in tries])
+    both = F.struct(shortest.alias("s"), F.format_string("%.30e", d).alias("l"))
+    # Each transform binds its input once, so the text is not re-derived at
+    # every place the next step refers to it.
+    text = F.get(F.transform(F.transform(F.array(both), _even_on_tie), _positional), 0)
     return F.when(f.isNull(), F.lit(None).cast("string")).otherwise(F.coalesce(text, f.cast("string")))
