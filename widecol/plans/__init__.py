@@ -17,6 +17,7 @@ JOBS = {
     "bulk_delete": mutations.bulk_delete_job,
     "bulk_get": mutations.bulk_get_job,
     "multi_get": mutations.multi_get_job,
+    "put_line_rejects": mutations.put_line_rejects,
     "put_if_exists": mutations.put_if_exists_job,
     "put_changes": mutations.put_changes_job,
     "delete_cells": mutations.delete_cells_job,

@@ -49,6 +49,16 @@ def bulk_put_job(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return ops.bulk_put(stored, puts).select(*COORDINATE, "ts", "seq", "value")
 
 
+def put_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put lines that cannot become cells, with the reason.
+
+    'fields' when the line has neither 4 nor 6 fields, 'empty_key' when the
+    row key is empty, 'version' when a six-field line's ts or seq is not a
+    base-10 integer.
+    """
+    return parse_put_lines(spark, data_dir).rejects.select("line_id", "value", "reason")
+
+
 def put_if_exists_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply put lines only to rows that already exist; return the applied puts."""
     out = out_dir or output_dir(spark, "put_if_exists")
@@ -270,3 +280,20 @@ m AS (SELECT row_key FROM newest GROUP BY row_key
 SELECT DISTINCT cell_id, table_name, row_key, family, qualifier, ts, seq, value FROM cell_versions
 WHERE table_name = 'logs' AND row_key NOT IN (SELECT row_key FROM m)
 """
+
+PUT_LINE_REJECTS_SQL = r"""
+WITH split AS (
+  SELECT line_id, value,
+         CASE WHEN value = '' THEN ['']
+              WHEN regexp_replace(value, ',+$', '') = '' THEN []
+              ELSE string_split(regexp_replace(value, ',+$', ''), ',') END AS f
+  FROM put_lines)
+SELECT line_id, value,
+       CASE WHEN len(f) NOT IN (4, 6) THEN 'fields'
+            WHEN f[1] = '' THEN 'empty_key'
+            ELSE 'version' END AS reason
+FROM split
+WHERE len(f) NOT IN (4, 6) OR f[1] = ''
+   OR (len(f) = 6 AND NOT (regexp_full_match(f[5], '[+-]?[0-9]+') AND regexp_full_match(f[6], '[+-]?[0-9]+')
+                           AND TRY_CAST(f[5] AS BIGINT) IS NOT NULL AND TRY_CAST(f[6] AS BIGINT) IS NOT NULL))
+"""
