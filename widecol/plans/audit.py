@@ -112,3 +112,69 @@ SELECT line_id, upper(md5(value)) AS md5_upper,
        sha1(value) AS sha1
 FROM audit_lines
 """
+
+# The quote-aware split in SQL without look-behind: inside quotes a run of
+# backslashes followed by a quote is a literal quote.
+_QUOTED_SECTION_SQL = r"'(?:[^'\\]|\\+'|\\+[^'\\]|\\+$)*'?"
+_SPLIT_SQL = (
+    "WITH split AS (SELECT line_id, value, list_transform(regexp_extract_all(',' || value, $$,((?:[^,']|"
+    + _QUOTED_SECTION_SQL
+    + r")*)$$, 1), lambda x: regexp_replace(x, $$'((?:[^'\\]|\\+'|\\+[^'\\]|\\+$)*)'?$$, '\1', 'g')) AS fields"
+    + " FROM audit_lines)\n"
+)
+
+PARSE_QUOTED_SQL = _SPLIT_SQL + "SELECT line_id, fields FROM split"
+
+AUDIT_REJECTS_SQL = _SPLIT_SQL + "SELECT line_id, value, len(fields)::INT AS n_fields FROM split WHERE len(fields) <> 18"
+
+NORMALIZE_IPV4_SQL = _SPLIT_SQL + r""",
+r AS (SELECT line_id, fields[14] AS src_ip FROM split WHERE len(fields) = 18),
+p AS (SELECT line_id, src_ip,
+             CASE WHEN regexp_full_match(src_ip, '[ \t\n\x0B\f\r]*') THEN 0
+                  WHEN regexp_full_match(src_ip, '[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+') THEN
+                    TRY_CAST(TRY_CAST(split_part(src_ip, '.', 1) AS HUGEINT) * 16777216
+                             + TRY_CAST(split_part(src_ip, '.', 2) AS HUGEINT) * 65536
+                             + TRY_CAST(split_part(src_ip, '.', 3) AS HUGEINT) * 256
+                             + TRY_CAST(split_part(src_ip, '.', 4) AS HUGEINT) AS BIGINT) END AS ip_long
+      FROM r)
+SELECT line_id, src_ip, ip_long,
+       CASE WHEN ip_long IS NOT NULL THEN concat_ws('.', (ip_long >> 24)::VARCHAR, ((ip_long >> 16) % 256)::VARCHAR,
+                                                   ((ip_long >> 8) % 256)::VARCHAR, (ip_long % 256)::VARCHAR) END AS ip_text
+FROM p
+"""
+
+NORMALIZE_MAC_SQL = _SPLIT_SQL + r""",
+r AS (SELECT line_id, fields[15] AS src_mac FROM split WHERE len(fields) = 18),
+h AS (SELECT line_id, src_mac,
+             regexp_replace(regexp_replace(src_mac, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g'), '[:-]', '', 'g') AS h
+      FROM r),
+m AS (SELECT line_id, src_mac,
+             CASE WHEN regexp_full_match(src_mac, '[ \t\n\x0B\f\r]*') THEN 0
+                  WHEN regexp_full_match(h, '[0-9A-Fa-f]+') AND length(ltrim(h, '0')) <= 12
+                    THEN ('0x' || CASE WHEN ltrim(h, '0') = '' THEN '0' ELSE ltrim(h, '0') END)::BIGINT END AS mac_long
+      FROM h),
+t AS (SELECT *, lower(lpad(hex(mac_long), 12, '0')) AS d FROM m)
+SELECT line_id, src_mac, mac_long,
+       CASE WHEN mac_long IS NOT NULL THEN concat_ws(':', d[1:2], d[3:4], d[5:6], d[7:8], d[9:10], d[11:12]) END AS mac_text
+FROM t
+"""
+
+
+def _typed_sql(name: str, i: int) -> str:
+    trimmed = rf"regexp_replace(fields[{i}], '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g')"
+    kind = type_of_name(name)
+    if kind in ("bigint", "int"):
+        sql_type = "BIGINT" if kind == "bigint" else "INTEGER"
+        return rf"CASE WHEN regexp_full_match({trimmed}, '[+-]?[0-9]+') THEN TRY_CAST({trimmed} AS {sql_type}) END AS {name}"
+    if kind == "float":
+        pattern = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+        return rf"CASE WHEN regexp_full_match({trimmed}, '{pattern}') THEN TRY_CAST({trimmed} AS FLOAT) END AS {name}"
+    return f"fields[{i}] AS {name}"
+
+
+AUDIT_INGEST_SQL = (
+    _SPLIT_SQL
+    + "SELECT line_id, "
+    + ", ".join(_typed_sql(n, i + 1) for i, n in enumerate(AUDIT_FIELDS))
+    + " FROM split WHERE len(fields) = 18"
+)
