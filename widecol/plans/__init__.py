@@ -20,6 +20,7 @@ JOBS = {
     "put_line_rejects": mutations.put_line_rejects,
     "put_if_exists": mutations.put_if_exists_job,
     "put_changes": mutations.put_changes_job,
+    "delete_misses": mutations.delete_misses,
     "delete_cells": mutations.delete_cells_job,
     "retain_versions": mutations.retain_versions_job,
     "delete_by_values": mutations.delete_by_values_job,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from widecol.functions.binary import bytes_to_long
 from widecol.operators import mutations as ops
-from widecol.operators.reads import bulk_get, filter_by_values, multi_get
+from widecol.operators.reads import bulk_get, filter_by_values, multi_get, rows_of
 from widecol.operators.versions import COORDINATE, newest_cells, retain_versions
 from widecol.session import output_dir, read_table
 from widecol.sources.cells import CELL_COLUMNS, VERSION_COLUMNS, read_cells
@@ -102,6 +102,35 @@ def bulk_delete_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return read_cells_table(spark, out).select(*VERSION_COLUMNS)
 
 
+def delete_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete requests whose target does not exist, so they change nothing.
+
+    A row delete (family null) misses when the row has no cell, a family
+    delete (qualifier null) when the row has no cell in that family, a column
+    delete when that coordinate has no version. Re-sent copies count once.
+    Stored cells are first cut to the requested rows, so the three existence
+    checks run on a small set.
+    """
+    requests = read_table(spark, data_dir, "delete_requests").dropDuplicates(["request_id"])
+    kind = (
+        F.when(F.col("family").isNull(), F.lit("row"))
+        .when(F.col("qualifier").isNull(), F.lit("family"))
+        .otherwise(F.lit("column"))
+    )
+    requests = requests.withColumn("kind", kind)
+    touched = rows_of(read_cells(spark, data_dir), requests).select(
+        "table_name", "row_key", "family", F.coalesce(F.col("qualifier"), F.lit("")).alias("qualifier")
+    )
+    row_keys, fam_keys = ["table_name", "row_key"], ["table_name", "row_key", "family"]
+    misses = [
+        requests.where(F.col("kind") == "row").join(touched.select(*row_keys).distinct(), row_keys, "left_anti"),
+        requests.where(F.col("kind") == "family").join(touched.select(*fam_keys).distinct(), fam_keys, "left_anti"),
+        requests.where(F.col("kind") == "column").join(touched.distinct(), COORDINATE, "left_anti"),
+    ]
+    out = misses[0].unionByName(misses[1]).unionByName(misses[2])
+    return out.select("request_id", "table_name", "row_key", "family", "qualifier", "kind")
+
+
 def delete_cells_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Retention, then family and column deletes; returns the newest surviving cell per coordinate."""
     out = out_dir or output_dir(spark, "delete_cells")
@@ -297,3 +326,13 @@ WHERE len(f) NOT IN (4, 6) OR f[1] = ''
    OR (len(f) = 6 AND NOT (regexp_full_match(f[5], '[+-]?[0-9]+') AND regexp_full_match(f[6], '[+-]?[0-9]+')
                            AND TRY_CAST(f[5] AS BIGINT) IS NOT NULL AND TRY_CAST(f[6] AS BIGINT) IS NOT NULL))
 """
+
+DELETE_MISSES_SQL = """
+WITH r AS (SELECT DISTINCT request_id, table_name, row_key, family, qualifier,
+                  CASE WHEN family IS NULL THEN 'row' WHEN qualifier IS NULL THEN 'family' ELSE 'column' END AS kind
+           FROM delete_requests)
+SELECT request_id, table_name, row_key, family, qualifier, kind FROM r
+WHERE NOT EXISTS (SELECT 1 FROM cell_versions c WHERE c.table_name = r.table_name AND c.row_key = r.row_key
+                    AND (r.family IS NULL
+                         OR (c.family = r.family AND (r.qualifier IS NULL OR coalesce(c.qualifier, '') = r.qualifier))))
+"""
