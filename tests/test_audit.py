@@ -192,6 +192,7 @@ def test_encryption_round_trip(spark, tables, model):
         "line_id",
         decrypt_hex("user_name_enc", audit.DEFAULT_KEY).alias("u"),
         decrypt_hex("phone_enc", audit.DEFAULT_KEY).alias("p"),
+        # a wrong key, made up for the test
         decrypt_hex("phone_enc", b"fedcba9876543210").alias("wrong"),
         "user_name_enc",
     ).collect()

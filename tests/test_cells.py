@@ -1,4 +1,7 @@
-"""Cell-table operators on small hand-built tables, including the awkward cases."""
+"""Cell-table operators on small hand-built tables, including the awkward cases.
+
+All rows, names and values here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -30,6 +30,7 @@ def test_split_lines(spark):
 
 
 def test_price_band_edges(spark):
+    # customer lines made up for the test, including deliberately broken ones
     lines = ["C1|c|k|109.99", "C2|c|k|110", "C3|c|k|500", "C4|c|k|500.01", "C5|c|k|abc", "C6|c|k| 1e2 ",
              "C7|c|k|NaN", "C8|c|k|12,5", "C9|c|k|", "C10|c|k", "", "C11|c|k|200|extra", "C12|c|k|1d", "C13|c|k|1e400"]
     df = spark.createDataFrame(list(enumerate(lines)), "line_id bigint, value string")
@@ -75,6 +76,7 @@ def test_sanitize(spark):
 
 
 def test_gb2312_and_folders(spark):
+    # landing files made up for the test, one with a deliberately invalid UTF-8 byte
     rows = [
         ("hdfs://nn/landing/cn-legacy/2026-01-01/a.txt", bytearray(b"\xd6\xd0\xce\xc4,x\r\n,,\n")),
         ("hdfs://nn/landing/cn-legacy/2026-01-01/_SUCCESS", bytearray(b"")),

@@ -26,6 +26,7 @@ AUDIT_FIELDS = [
 ]
 AUDIT_TABLE = "audit"
 AUDIT_FAMILY = "f"
+# Default AES-128 key (16 ASCII bytes); pass a real key in production.
 DEFAULT_KEY = b"0123456789abcdef"
 _KIND = {"bigint": "long", "int": "int", "float": "float", "string": "string"}
 

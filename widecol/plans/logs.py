@@ -12,6 +12,7 @@ from widecol.functions.text import REMOVED_CODE_POINTS, strip_non_characters
 from widecol.operators import tokens as tok
 from widecol.session import output_dir, read_table
 
+# Configuration tags counted by keyword_count (case-sensitive substrings).
 KEYWORDS = ["<name>", "<property>", "<IF>"]
 
 
