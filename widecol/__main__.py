@@ -15,6 +15,7 @@ from widecol.plans import JOBS
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and write its result; returns the exit code."""
     parser = argparse.ArgumentParser(prog="widecol", description="Run a widecol batch job.")
     parser.add_argument("job", choices=sorted(JOBS), help="job to run")
     parser.add_argument("data_dir", help="folder holding the input tables as <name>.parquet")

@@ -17,6 +17,7 @@ KEYWORDS = ["<name>", "<property>", "<IF>"]
 
 
 def app_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The application log lines, spread over the cores for splitting."""
     return read_table(spark, data_dir, "app_log", spread=True)
 
 

@@ -11,6 +11,7 @@ BATCH_SIZE = 4
 
 
 def member_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both copies (primary, replica) of every access list, one row per member."""
     return read_table(spark, data_dir, "member_lists")
 
 

@@ -35,6 +35,7 @@ def write_lines(df: DataFrame, path: str, columns: list[str], sep: str = " ") ->
 
 
 def file_name(path: Column | str = "path") -> Column:
+    """The last path component (the file name)."""
     c = F.col(path) if isinstance(path, str) else path
     return F.regexp_extract(c, "[^/]*$", 0)
 

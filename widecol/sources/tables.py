@@ -127,6 +127,7 @@ def drop_table(spark: SparkSession, name: str) -> None:
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
+    """Whether catalog table ``name`` exists."""
     return spark.catalog.tableExists(name)
 
 

@@ -136,6 +136,7 @@ def start_bad_log_lines(logs: DataFrame, out_dir: str, trigger: dict | None = No
 
 
 def read_bad_log_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every ERROR/WARN row written so far (``line_id, matched, value``)."""
     return read_batches(spark, f"{out_dir}/rows", "line_id bigint, matched string, value string").drop("batch_id")
 
 
@@ -152,6 +153,7 @@ def start_word_count(logs: DataFrame, out_dir: str, trigger: dict | None = None)
 
 
 def read_word_count(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest running count of every word."""
     return latest_by_key(read_batches(spark, f"{out_dir}/updates", "word string, n bigint"), ["word"])
 
 
@@ -168,6 +170,7 @@ def start_log_level_counts(logs: DataFrame, out_dir: str, trigger: dict | None =
 
 
 def read_log_level_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest running count per (day, level)."""
     updates = read_batches(spark, f"{out_dir}/updates", "day date, level string, n bigint")
     return latest_by_key(updates, ["day", "level"])
 
@@ -199,5 +202,6 @@ def start_price_band(lines: DataFrame, out_dir: str, trigger: dict | None = None
 
 
 def read_price_band(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The customer records read back from the streamed cells (newest line per id wins)."""
     cells = read_batches(spark, f"{out_dir}/tables/customer/cells", _CELLS).drop("batch_id")
     return read_customers(cells)

@@ -20,6 +20,7 @@ DEFAULT_TRIGGER = {"processingTime": "1 second"}
 
 
 def batch_path(folder: str, batch_id: int) -> str:
+    """The folder holding one micro-batch's output."""
     return f"{folder}/batch_id={batch_id}"
 
 
