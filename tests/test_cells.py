@@ -336,3 +336,15 @@ def test_command_line_runs_a_job(spark, sf001, scratch_dir):
 
     assert main(["word_count", sf001, f"{scratch_dir}/wc"]) == 0
     assert spark.read.parquet(f"{scratch_dir}/wc").count() == JOBS["word_count"](spark, sf001).count()
+
+
+def test_undeclared_families(spark, scratch_dir):
+    from widecol.plans.profiling import undeclared_families
+
+    t = cells(spark, [("r1", "known", "q", "v", 1), ("r1", "stray", "q", "v", 1), ("r2", "stray", "q", "v", 2)])
+    t.write.parquet(f"{scratch_dir}/cell_versions.parquet")
+    spark.createDataFrame([("t", "known", 1, 0, [])], "table_name string, family string, max_versions int, min_versions int, split_keys array<string>").write.parquet(
+        f"{scratch_dir}/family_settings.parquet"
+    )
+    got = [tuple(r) for r in undeclared_families(spark, scratch_dir).collect()]
+    assert got == [("t", "stray", 2, 2)]

@@ -76,6 +76,7 @@ JOBS = {
     "reconcile_members": members.reconcile_members_job,
     "row_width_stats": profiling.row_width_stats,
     "hot_rows_top": profiling.hot_rows_top,
+    "undeclared_families": profiling.undeclared_families,
     "late_writes": profiling.late_writes,
     "approx_cells_per_row_quantiles": profiling.approx_cells_per_row_quantiles,
     "approx_distinct_row_keys": profiling.approx_distinct_row_keys,
