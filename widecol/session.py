@@ -10,12 +10,16 @@ machine-local folder is not visible to executors.
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: Applications whose workers already have the package.
+_shipped: set[str] = set()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -42,6 +46,32 @@ def output_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/widecol/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def stage(df, name: str):
+    """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
+
+    Later steps then start from files that outlive any executor, and the
+    optimizer knows their size.
+    """
+    path = output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package, wherever it lies on the driver.
+
+    The package is zipped and handed to Spark once per application, as
+    ``--py-files`` would do.
+    """
+    context = spark.sparkContext
+    if context.applicationId in _shipped:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="widecol-package-"), "widecol")
+    context.addPyFile(shutil.make_archive(target, "zip", os.path.dirname(package), os.path.basename(package)))
+    _shipped.add(context.applicationId)
+
+
 def enable_legacy_charsets(spark: SparkSession) -> None:
     """Let ``decode``/``encode`` accept every JVM charset (GB2312, GBK, ...).
 
