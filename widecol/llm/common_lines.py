@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from widecol.llm.tables import BLANKS, identify, lower_ascii, same_document, stage
-from widecol.session import read_table
+from widecol.llm.tables import BLANKS, identify, lower_ascii, same_document
+from widecol.session import read_table, stage
 
 
 def drop_common_lines(

@@ -14,8 +14,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from widecol.llm.tables import stage
-from widecol.session import read_table
+from widecol.session import read_table, stage
 
 #: Exponents tried in each pass over the source totals: four halvings at once.
 PROBES = 15

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from widecol.llm.tables import BLANK_RUN, stage, words
-from widecol.session import read_table
+from widecol.llm.tables import BLANK_RUN, words
+from widecol.session import read_table, stage
 
 #: Signals and the cutoffs that are tried for them, mildest first. A document above a cutoff is rejected.
 CUTOFFS = {

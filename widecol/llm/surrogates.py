@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from widecol.llm.tables import identify, same_document, stage
-from widecol.session import read_table
+from widecol.llm.tables import identify, same_document
+from widecol.session import read_table, stage
 
 #: Forms of address by gender; the name that follows one is personal.
 TITLES = {

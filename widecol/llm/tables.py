@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from widecol.session import output_dir
-
 #: The white space that separates words: blank, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = " \t\n\x0b\x0c\r"
 BLANK_RUN = r"[\x20\x09-\x0D]+"
@@ -43,13 +41,3 @@ def same_document(left: DataFrame, right: DataFrame) -> Column:
     """Join condition on ``_id`` and ``_row``; null ids match each other."""
     return left["_id"].eqNullSafe(right["_id"]) & (left["_row"] == right["_row"])
 
-
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
-
-    Later steps then start from files that outlive any executor, and the
-    optimizer knows their size.
-    """
-    path = output_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
