@@ -70,9 +70,14 @@ def byte_classes(breaks: str) -> tuple[np.ndarray, np.ndarray]:
 
 def word_codes(data: np.ndarray, bounds: np.ndarray, classes: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, ...]:
     """A 64-bit code for each word, equal for equal words, and where each text's words begin (and end, at last)."""
+    return measured_words(data, bounds, classes)[:2]
+
+
+def measured_words(data: np.ndarray, bounds: np.ndarray, classes: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, ...]:
+    """As ``word_codes``, with the length of each word in bytes."""
     size = len(data)
     if not size:
-        return np.empty(0, np.uint64), np.zeros(len(bounds), np.int64)
+        return np.empty(0, np.uint64), np.zeros(len(bounds), np.int64), np.empty(0, np.int64)
     inside, folded = classes
     word = np.zeros(size + 2, dtype=bool)
     word[1:-1] = inside[data]
@@ -85,4 +90,4 @@ def word_codes(data: np.ndarray, bounds: np.ndarray, classes: tuple[np.ndarray,
     sums = np.zeros(size + 1, dtype=np.uint64)
     np.cumsum(folded[data] * ahead[:size], out=sums[1:])
     codes = (sums[ends] - sums[starts]) * back[starts]
-    return mix(codes), np.searchsorted(starts, bounds)
+    return mix(codes), np.searchsorted(starts, bounds), ends - starts
