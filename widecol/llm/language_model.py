@@ -31,6 +31,8 @@ SHARED_WORDS = 1 << 16
 HIDDEN = 16
 #: Training: sequences side by side, steps through which errors flow back, and step size.
 LANES, WINDOW, RATE = 128, 16, 0.01
+#: Texts scored side by side.
+SIDE_BY_SIDE = 512
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -108,40 +110,48 @@ class Network:
         new = np.tanh(given[:, 2 * HIDDEN :] + reset * own[:, 2 * HIDDEN :])
         return new + keep * (h - new), keep, reset, new, own[:, 2 * HIDDEN :]
 
-    def log_shares(self, h: np.ndarray) -> np.ndarray:
-        """Natural log of each class's probability."""
+    def log_share(self, h: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Natural log of the probability of one class for each state."""
         x = h @ self.out + self.bias
-        x -= x.max(axis=1, keepdims=True)
-        return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+        own = x[np.arange(len(x)), after]
+        top = x.max(axis=1)
+        x -= top[:, None]
+        return own - top - np.log(np.exp(x, out=x) @ np.ones(CLASSES, np.float32))
 
     def gradient(self, before: np.ndarray, after: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Gradient of the mean loss over a window (steps by lanes), and the last state."""
-        grad, steps, rows = Network(np.zeros_like(self.flat)), [], np.arange(before.shape[1])
+        grad, steps = Network(np.zeros_like(self.flat)), []
         for x in before:
             out = self.step(x, h)
             steps.append((h, *out))
             h = out[0]
-        last, back = h, np.zeros_like(h)
-        for x, y, (old, h, keep, reset, new, own) in zip(before[::-1], after[::-1], steps[::-1]):
-            error = np.exp(self.log_shares(h))
-            error[rows, y] -= 1
-            error /= before.size
-            grad.out += h.T @ error
-            grad.bias += error.sum(axis=0)
-            back = back + error @ self.out.T
+        last, back, to_inputs = h, np.zeros_like(h), []
+        states = np.concatenate([out[1] for out in steps])
+        errors = states @ self.out + self.bias
+        errors -= errors.max(axis=1, keepdims=True)
+        np.exp(errors, out=errors)
+        errors /= (errors @ np.ones(CLASSES, np.float32))[:, None] * before.size
+        errors[np.arange(len(errors)), after.ravel()] -= 1 / before.size
+        grad.out += states.T @ errors
+        grad.bias += np.ones(len(errors), np.float32) @ errors
+        from_out = (errors @ self.out.T).reshape(*before.shape, HIDDEN)
+        for error, (old, h, keep, reset, new, own) in zip(from_out[::-1], steps[::-1]):
+            back = back + error
             d_new = back * (1 - keep) * (1 - new * new)
             d_keep = back * (old - new) * keep * (1 - keep)
             d_reset = d_new * own * reset * (1 - reset)
-            to_inputs = np.concatenate([d_keep, d_reset, d_new], axis=1)
-            np.add.at(grad.inputs, x, to_inputs)
+            to_inputs.append(np.concatenate([d_keep, d_reset, d_new], axis=1))
             to_state = np.concatenate([d_keep, d_reset, d_new * reset], axis=1)
             grad.state += old.T @ to_state
             back = back * keep + to_state @ self.state.T
+        order = np.argsort(before[::-1].ravel(), kind="stable")
+        seen, first = np.unique(before[::-1].ravel()[order], return_index=True)
+        grad.inputs[seen] = np.add.reduceat(np.concatenate(to_inputs)[order], first)
         return grad.flat, last
 
     def train(self, classes: np.ndarray) -> None:
         """One pass over a stream of classes by Adam, with states carried from window to window."""
-        lanes = min(LANES, max(len(classes) // (4 * WINDOW), 1))
+        lanes = min(LANES, max(len(classes) // (64 * WINDOW), 1))
         length = len(classes) // lanes
         after = classes[: lanes * length].reshape(lanes, length).T
         before = np.concatenate([np.full((1, lanes), CLASSES), after[:-1]])
@@ -154,18 +164,22 @@ class Network:
 
     def score(self, classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Natural log-probability of the classes of each text; its state runs through the whole text."""
+        starts, total = np.cumsum(sizes) - sizes, np.zeros(len(sizes))
         order = np.argsort(-sizes, kind="stable")
-        starts, left = (np.cumsum(sizes) - sizes)[order], sizes[order]
-        total, h = np.zeros(len(sizes)), np.zeros((len(sizes), HIDDEN), np.float32)
-        before = np.full(len(sizes), CLASSES)
-        for t in range(int(left[0]) if len(left) else 0):
-            going = int(np.searchsorted(-left, -t, "left"))
-            h = self.step(before[:going], h[:going])[0]
-            before = classes[starts[:going] + t]
-            total[:going] += self.log_shares(h)[np.arange(going), before]
-        scores = np.empty(len(sizes))
-        scores[order] = total
-        return scores
+        for at in range(0, len(order), SIDE_BY_SIDE):
+            texts = order[at : at + SIDE_BY_SIDE]
+            left, h, before = sizes[texts], np.zeros((len(texts), HIDDEN), np.float32), np.full(len(texts), CLASSES)
+            for t in range(0, int(left[0]), WINDOW):
+                states, after, whose = [], [], []
+                for i in range(t, min(t + WINDOW, int(left[0]))):
+                    going = int(np.searchsorted(-left, -i, "left"))
+                    h = self.step(before[:going], h[:going])[0]
+                    before = classes[starts[texts[:going]] + i]
+                    states.append(h)
+                    after.append(before)
+                    whose.append(texts[:going])
+                total += np.bincount(np.concatenate(whose), self.log_share(np.concatenate(states), np.concatenate(after)), len(total))
+        return total
 
 
 def _train(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
