@@ -228,7 +228,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     place = f"_id {kind}, _row bigint, start int"
     found = rows.mapInArrow(_anchor_rows, f"{place}, end int, gram bigint, run bigint")
     token = F.xxhash64("_id", "_row", "start")
-    runs = stage(found.groupBy("gram", "run").agg(F.count(F.lit(1)).alias("n"), F.min(token).alias("sample")), "runs")
+    runs = found.groupBy("gram", "run").agg(F.count(F.lit(1)).alias("n"), F.min(token).alias("sample"))
     buckets = runs.groupBy("gram").agg(F.sum("n").alias("all"), F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least"))
     shared = stage(runs.join(buckets.where(F.col("all") > 1), "gram").drop("all"), "shared-runs")
     mixed = (F.col("kinds") > 1) & (F.col("least") == 1)
