@@ -69,14 +69,3 @@ def test_bucketed_cells_resolve_and_join_without_moving_the_table(spark, sf01, s
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
-def test_inputs_are_spread_only_when_they_arrive_in_too_few_splits(spark, scratch_dir):
-    from widecol.session import read_table
-
-    cores = spark.sparkContext.defaultParallelism
-    spark.range(1000).coalesce(1).write.parquet(f"{scratch_dir}/one.parquet")
-    spark.range(1000).repartition(cores * 2).write.parquet(f"{scratch_dir}/many.parquet")
-    assert "RoundRobinPartitioning" in executed(read_table(spark, scratch_dir, "one", spread=True))
-    assert "Exchange" not in executed(read_table(spark, scratch_dir, "many", spread=True))
-    assert "Exchange" not in executed(read_table(spark, scratch_dir, "one"))

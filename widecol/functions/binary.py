@@ -58,7 +58,7 @@ def hex_to_bytes(col: Column | str) -> Column:
     padded or turned into null.
     """
     c = _c(col)
-    ok = (F.length(c) % 2 == 0) & c.rlike("^[0-9A-Fa-f]*$")
+    ok = (F.length(c) % 2 == 0) & c.rlike(r"^[0-9A-Fa-f]*\z")
     return F.when(c.isNull(), F.lit(None).cast("binary")).when(ok, F.unhex(c)).otherwise(
         F.raise_error(F.concat(F.lit("not an even-length hex string: "), c)).cast("binary")
     )

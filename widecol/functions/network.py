@@ -32,7 +32,7 @@ def ipv4_to_long(col: Column | str) -> Column:
     return (
         F.when(c.isNull(), F.lit(None).cast("bigint"))
         .when(_blank(c), F.lit(0).cast("bigint"))
-        .when(c.rlike("^[0-9]+\\.[0-9]+\\.[0-9]+\\.[0-9]+$"), value)
+        .when(c.rlike(r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+\z"), value)
     )
 
 
@@ -58,7 +58,7 @@ def mac_to_long(col: Column | str) -> Column:
     c = _c(col)
     digits = F.translate(trim_whitespace(c), ":-", "")
     significant = F.regexp_replace(digits, "^0+", "")
-    ok = digits.rlike("^[0-9A-Fa-f]+$") & (F.length(significant) <= 12)
+    ok = digits.rlike(r"^[0-9A-Fa-f]+\z") & (F.length(significant) <= 12)
     return (
         F.when(c.isNull(), F.lit(None).cast("bigint"))
         .when(_blank(c), F.lit(0).cast("bigint"))

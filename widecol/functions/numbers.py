@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from widecol.functions.text import trim_whitespace
 
-INTEGER_PATTERN = "^[+-]?[0-9]+$"
-DECIMAL_PATTERN = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _c(col: Column | str) -> Column:

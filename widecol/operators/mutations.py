@@ -32,7 +32,7 @@ def bulk_put(cells: DataFrame, puts: DataFrame) -> DataFrame:
 
 def put_if_exists(puts: DataFrame, cells: DataFrame) -> DataFrame:
     """Puts whose row ``(table_name, row_key)`` already holds a stored cell."""
-    rows = cells.select("table_name", "row_key")
+    rows = cells.select("table_name", "row_key").distinct()
     return puts.join(rows, ["table_name", "row_key"], "left_semi")
 
 
@@ -111,11 +111,10 @@ def bulk_delete(versions: DataFrame, requests: DataFrame) -> DataFrame:
     Row deletes are requests with a null family; unknown keys and repeats
     change nothing. The result is every remaining distinct stored version.
     """
-    rows = requests.where(F.col("family").isNull()).select("table_name", "row_key").distinct()
+    rows = requests.where(F.col("family").isNull()).select("table_name", "row_key")
     kept = versions.join(rows, ["table_name", "row_key"], "left_anti")
-    # Copies share their row, so de-duplicating on (row, cell_id) can reuse
-    # the join's partitioning instead of shuffling again by cell_id.
-    return kept.dropDuplicates(["table_name", "row_key", "cell_id"])
+    # Shuffling again by cell_id leaves Spark free to split the join where a row is very wide.
+    return kept.dropDuplicates(["cell_id"])
 
 
 def delete_cells(

@@ -51,34 +51,25 @@ def plan_ranges(sample: list[bytes], parts: int) -> KeyRanges:
                 for k in heavy_keys
             }
             return KeyRanges(splits, heavy)
-        target *= 1.05
+        target *= 1.02
 
 
 def _cut(keys: list[bytes], counts: Counter, target: float) -> tuple[list[bytes], list[bytes]]:
-    splits: list[bytes] = []
+    """Split keys so that no range of several keys weighs more than ``target``; a heavier key is a range by itself."""
+    splits: set[bytes] = set()
     heavy: list[bytes] = []
-    segment: list[bytes] = []
-
-    def flush() -> None:
-        weight = sum(counts[k] for k in segment)
-        pieces = max(1, math.ceil(weight / target - 1e-9))
-        each, acc, cut = weight / pieces, 0, 1
-        for k in segment:
-            if cut < pieces and acc >= each * cut:
-                splits.append(k)
-                cut += 1
-            acc += counts[k]
-        segment.clear()
-
+    weight = 0
     for k in keys:
         if counts[k] >= target:
-            flush()
-            splits += [k, k + b"\x00"]
+            splits |= {k, k + b"\x00"}
             heavy.append(k)
-        else:
-            segment.append(k)
-    flush()
-    return sorted(set(splits)), heavy
+            weight = 0
+            continue
+        if weight + counts[k] > target:
+            splits.add(k)
+            weight = 0
+        weight += counts[k]
+    return sorted(splits), heavy
 
 
 def sample_keys(df: DataFrame, parts: int, per_range: int = 200, seed: int = 17) -> list[bytes]:

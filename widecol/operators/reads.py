@@ -81,8 +81,12 @@ def filter_by_values(
 
 
 def rows_of(cells: DataFrame, keys: DataFrame) -> DataFrame:
-    """Cells of the rows named in ``keys`` (``table_name, row_key``), as a semi join."""
-    return cells.join(keys.select("table_name", "row_key").distinct(), ["table_name", "row_key"], "left_semi")
+    """Cells of the rows named in ``keys`` (``table_name, row_key``), as a semi join.
+
+    Repeated keys do no harm there, and without a step that removes them the
+    join stays one that Spark can split where a row is very wide.
+    """
+    return cells.join(keys.select("table_name", "row_key"), ["table_name", "row_key"], "left_semi")
 
 
 def bulk_get(requests: DataFrame, cells: DataFrame) -> DataFrame:
@@ -107,7 +111,7 @@ def multi_get(requests: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFra
     bad = requests.groupBy("batch_id").agg(F.max(F.col("row_key").isNull().cast("int")).alias("_null"))
     bad = bad.where(F.col("_null") == 1).select("batch_id")
     good = requests.join(bad, "batch_id", "left_anti")
-    wanted = good.select("table_name", "row_key").distinct()
+    wanted = good.select("table_name", "row_key")
     widths = (
         cells.join(wanted, ["table_name", "row_key"], "left_semi")
         .select("table_name", "row_key", "family", F.coalesce(F.col("qualifier"), F.lit("")).alias("q"))

@@ -42,14 +42,8 @@ def keyword_tokens(tokens: DataFrame, keywords: list[str], token_col: str = "tok
 
 def bad_log_lines(lines: DataFrame, levels: tuple[str, ...] = ("ERROR", "WARN")) -> DataFrame:
     """Lines holding each level, united: a line holding two levels appears twice."""
-    parts = [
-        lines.where(F.col("value").contains(level)).select("line_id", F.lit(level).alias("matched"), "value")
-        for level in levels
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionAll(p)
-    return out
+    held = F.filter(F.array(*[F.lit(level) for level in levels]), lambda level: F.contains(F.col("value"), level))
+    return lines.select("line_id", F.explode(held).alias("matched"), "value")
 
 
 LEVELS = ["INFO", "DEBUG", "WARN", "ERROR"]

@@ -32,8 +32,8 @@ _KIND = {"bigint": "long", "int": "int", "float": "float", "string": "string"}
 
 
 def audit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw audit lines, spread over the cores for parsing."""
-    return read_table(spark, data_dir, "audit_lines", spread=True)
+    """The raw audit lines."""
+    return read_table(spark, data_dir, "audit_lines")
 
 
 def split_audit(spark: SparkSession, data_dir: str) -> Parsed:

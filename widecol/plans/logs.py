@@ -17,8 +17,8 @@ KEYWORDS = ["<name>", "<property>", "<IF>"]
 
 
 def app_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The application log lines, spread over the cores for splitting."""
-    return read_table(spark, data_dir, "app_log", spread=True)
+    """The application log lines."""
+    return read_table(spark, data_dir, "app_log")
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,10 +81,11 @@ def approx_distinct_words(spark: SparkSession, data_dir: str, lg_k: int = 16) ->
 
     A mergeable HLL sketch with 2**``lg_k`` buckets (relative standard error
     about 1.04 / 2**(lg_k/2), 0.4% at the default), built per partition
-    and merged, so only sketches cross the shuffle.
+    and merged, so only sketches cross the shuffle. Sketches skip empty
+    strings, so words are sketched with a letter before them.
     """
     words = tok.words(app_log(spark, data_dir))
-    return words.agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).alias("distinct_words"))
+    return words.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("w"), "word"), lg_k)).alias("distinct_words"))
 
 
 def approx_top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

@@ -53,7 +53,7 @@ def stage(df, name: str):
     optimizer knows their size.
     """
     path = output_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -87,22 +87,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False):
-    """Read input table ``name`` from ``data_dir``.
-
-    With ``spread``, an input that arrives in fewer splits than the cluster
-    has cores (one file with one row group is read by a single task) is
-    spread round-robin first, so CPU-heavy per-line parsing uses every core.
-    Tables that only feed aggregations are not spread: their partial
-    aggregate already shrinks the data before the first shuffle.
-    """
-    df = spark.read.parquet(table_path(data_dir, name))
-    return spread_small_input(df) if spread else df
-
-
-def spread_small_input(df):
-    """Round-robin ``df`` over the default parallelism when it has fewer splits than cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, data_dir: str, name: str):
+    """Read input table ``name`` from ``data_dir``."""
+    return spark.read.parquet(table_path(data_dir, name))

@@ -100,8 +100,8 @@ def parse_cell_lines(
     p = F.col("_p")
     n = F.size(p)
     row = F.get(p, 0)
-    ts6 = F.when(F.get(p, 4).rlike("^[+-]?[0-9]+$"), F.get(p, 4).try_cast("bigint"))
-    seq6 = F.when(F.get(p, 5).rlike("^[+-]?[0-9]+$"), F.get(p, 5).try_cast("bigint"))
+    ts6 = F.when(F.get(p, 4).rlike(r"^[+-]?[0-9]+\z"), F.get(p, 4).try_cast("bigint"))
+    seq6 = F.when(F.get(p, 5).rlike(r"^[+-]?[0-9]+\z"), F.get(p, 5).try_cast("bigint"))
     default_ts = default_ts if default_ts is not None else F.unix_millis(F.col("arrived_at"))
     default_seq = default_seq if default_seq is not None else F.col("line_id")
     table_of_key = (

@@ -72,6 +72,8 @@ def read_cells_table(spark: SparkSession, table_dir: str, extra: tuple[str, ...]
         [StructField(f.name, StringType(), True) if f.name == "family" else f for f in inferred.fields]
     )
     df = spark.read.schema(schema).parquet(path)
+    # An empty family is stored in the folder for nulls; a family is never null.
+    df = df.withColumn("family", F.coalesce("family", F.lit("")))
     return df.select(*[c for c in ["cell_id", *CELL_COLUMNS, *extra] if c in df.columns])
 
 

@@ -21,7 +21,7 @@ from widecol.plans.customers import customer_cells, in_band, parse_customer_log,
 from widecol.sources.cells import CELL_COLUMNS
 from widecol.sources.lines import parse_cell_lines
 from widecol.sources.tables import create_table
-from widecol.streaming.sinks import foreach_batch, latest_by_key, read_batches, start, write_batch
+from widecol.streaming.sinks import foreach_batch, is_written, latest_by_key, read_batches, start, write_batch
 
 PUT_SCHEMA = "line_id bigint, arrived_at timestamp, source_file string, value string"
 DELTA_SCHEMA = (
@@ -90,7 +90,9 @@ def start_counter_increment(
     base_dir = f"{out_dir}/stored_counters"
     # The stored counters are resolved once per query (kept across restarts),
     # so a micro-batch reads one compact row per counter instead of the table.
-    newest_cells(normalize_qualifier(stored)).write.mode("ignore").parquet(base_dir)
+    # A write that was broken off is done again.
+    if not is_written(spark, base_dir):
+        newest_cells(normalize_qualifier(stored)).write.mode("overwrite").parquet(base_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         base = spark.read.parquet(base_dir)
@@ -100,7 +102,8 @@ def start_counter_increment(
         versions = j.where(~bad).select(
             *COORDINATE,
             F.greatest(F.coalesce(F.col("ts"), F.col("_dts")), F.col("_dts")).alias("ts"),
-            F.lit(batch_id).cast("bigint").alias("seq"),
+            # Where the stored timestamp wins, the new version has to step past the stored one.
+            (F.when(F.col("ts") >= F.col("_dts"), F.col("seq") + 1).otherwise(0) + batch_id).cast("bigint").alias("seq"),
             long_to_bytes(total).alias("value"),
             F.col("deltas").cast("bigint").alias("deltas"),
         )

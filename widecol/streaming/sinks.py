@@ -65,13 +65,19 @@ def read_batches(spark: SparkSession, folder: str, schema: str | None = None) ->
         reader = reader.schema(f"{schema}, batch_id bigint")
     try:
         return reader.parquet(f"{folder}/batch_id=*")
-    except AnalysisException:
-        if not schema:
+    except AnalysisException as error:
+        if not schema or error.getCondition() != "PATH_NOT_FOUND":
             raise
         # No micro-batch has completed yet: the result is empty.
         return spark.createDataFrame([], f"{schema}, batch_id bigint")
 
 
+def is_written(spark: SparkSession, folder: str) -> bool:
+    """Whether a batch write to ``folder`` has been completed."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+
+
 def latest_by_key(updates: DataFrame, keys: list[str]) -> DataFrame:
     """Running-aggregate updates reduced to the last value per key (greatest ``batch_id``)."""
     values = [c for c in updates.columns if c not in (*keys, "batch_id")]
