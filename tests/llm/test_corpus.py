@@ -114,6 +114,25 @@ def test_near_duplicates(docs, none):
     assert near_duplicates.drop_near_duplicates(none).count() == 0
 
 
+def test_large_groups_of_near_copies_match_brute_force(spark):
+    """Copies of one text with more and more words changed, around the threshold."""
+    first, texts = prose(150).split(), []
+    for i in range(80):
+        own = list(first)
+        for at in rng.integers(0, len(own), i % 9):
+            own[at] = f"changed{rng.integers(0, 3)}"
+        texts.append(" ".join(own))
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(146)} for t in texts]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    got = by_id(near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [got[i]["component_id"] for i in range(len(texts))] == group and 1 < len(set(group)) < len(texts)
+
+
 def test_decontamination(docs, none, spark):
     items = spark.createDataFrame([(1, PASSAGE.upper()), (2, "one"), (3, None), (None, "x")], "item_id long, text string")
     found = {r["doc"]["doc_id"]: r for r in decontamination.find_items(docs, items).collect()}
