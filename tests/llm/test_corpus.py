@@ -161,6 +161,13 @@ def test_surrogates_keep_references_apart(spark, none):
     assert surrogates.replace_personal(none, "key").count() == 0
 
 
+def test_more_values_than_surrogates_of_their_format(spark):
+    """Of one digit, an at sign and one more digit there are only a hundred."""
+    rows = [(i, f"{i % 10}@{i // 10 % 10}.{'com' if i < 100 else 'org'}") for i in range(200)]
+    got = surrogates.replace_personal(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()
+    assert len({r["text"] for r in got} - {text for _, text in rows}) == 200
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
 def test_tokens_round_trip(docs, none):
     from tokenizers import Tokenizer

@@ -72,11 +72,11 @@ def _like(value: Column, digest: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), letter), "")
 
 
-def _ip(value: Column, digest: Column) -> Column:
-    """Another address whose four parts are as long as those of ``value``."""
+def _ip(value: Column, digest: Column, any_length: Column) -> Column:
+    """Another address whose four parts are as long as those of ``value``, or all of three digits."""
 
     def part(p, i):
-        size = F.length(p)
+        size = F.when(any_length, 3).otherwise(F.length(p))
         return (
             F.when(size == 3, 100 + _digit(digest, i, 156)).when(size == 2, 10 + _digit(digest, i, 90)).otherwise(_digit(digest, i, 10))
         ).cast("string")
@@ -110,16 +110,22 @@ def _name(value: Column, digest: Column) -> Column:
 
 
 def surrogate(value: Column, key: str, attempt: Column) -> Column:
-    """The surrogate of ``value`` under ``key``; every ``attempt`` gives another one."""
+    """The surrogate of ``value`` under ``key``; every ``attempt`` gives another one.
+
+    Few surrogates have the format of a very short value. Every eight attempts
+    allow one more letter or digit, so there is always a free one.
+    """
     digest = F.sha2(F.concat_ws("\x00", F.lit(key), attempt.cast("string"), value), 256)
     kind = kind_of(value)
-    at = F.substring_index(value, "@", 1)
+    more = F.floor(attempt / 8).cast("int")
+    at = F.concat(F.substring_index(value, "@", 1), F.repeat(F.lit("x"), more))
+    number = F.concat(F.regexp_extract(value, r"^(?:\+[0-9]{1,3})?(.*)$", 1), F.repeat(F.lit("0"), more))
     return (
         F.when(kind == "email", F.concat(_like(at, digest), F.lit("@"), _like(F.substring_index(F.substring_index(value, "@", -1), ".", 1), F.concat(digest, F.lit("host"))), F.lit(".example")))
-        .when(kind == "ip", _ip(value, digest))
+        .when(kind == "ip", _ip(value, digest, more > 0))
         .when(kind == "card", _card(value, digest))
-        .when(kind == "phone", F.concat(F.regexp_extract(value, r"^(\+[0-9]{1,3})?", 0), _like(F.regexp_extract(value, r"^(?:\+[0-9]{1,3})?(.*)$", 1), digest)))
-        .otherwise(_name(value, digest))
+        .when(kind == "phone", F.concat(F.regexp_extract(value, r"^(\+[0-9]{1,3})?", 0), _like(number, digest)))
+        .otherwise(_name(F.concat(value, F.repeat(F.lit("x"), more)), digest))
     )
 
 
