@@ -11,7 +11,7 @@ from pyspark.sql import Row
 
 TABLES = [
     "cell_versions", "counter_deltas", "delete_requests", "put_lines", "customer_log", "app_log",
-    "audit_lines", "raw_files", "member_lists", "key_requests", "family_settings",
+    "audit_lines", "raw_files", "member_lists", "key_requests", "family_settings", "key_value_lines",
 ]
 
 

@@ -211,3 +211,17 @@ def test_float_text_is_shortest_with_ties_to_even(spark):
     got = [r.t for r in df.select(float_text("x").alias("t")).collect()]
     want = [np.format_float_positional(np.float32(v), unique=True, trim="0") for v in values]
     assert got == want
+
+
+@pytest.mark.parametrize("tables", ["sf01", "odd"])
+def test_reply_threads_match_merged_groups(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    records = audit.audit_ingest(spark, data_dir).select("accessid", "replyaccessid").collect()
+    group = {r.accessid: {r.accessid} for r in records if r.accessid is not None}
+    for r in records:
+        one, other = group.get(r.accessid), group.get(r.replyaccessid)
+        if one and other and one is not other:
+            one |= other
+            group |= dict.fromkeys(other, one)
+    got = audit.reply_threads(spark, data_dir).collect()
+    assert sorted(tuple(r) for r in got) == sorted((i, min(g), len(g)) for i, g in group.items())

@@ -6,7 +6,7 @@ a DataFrame; ``JOBS`` names them for the command line.
 
 from __future__ import annotations
 
-from widecol.plans import audit, cells, customers, landing, layout, logs, members, mutations, paging, profiling, rows
+from widecol.plans import audit, cells, customers, landing, layout, logs, members, mutations, paging, profiling, rows, tables
 
 JOBS = {
     "price_band_etl": customers.price_band_etl,
@@ -45,6 +45,7 @@ JOBS = {
     "scan_versions_page": paging.scan_versions_page,
     "page_index": paging.page_index_job,
     "page_walk": paging.page_walk_job,
+    "search_pages": paging.search_pages,
     "salt_keys": layout.salt_keys,
     "salted_presplit_load": layout.salted_presplit_load,
     "write_presplit": layout.write_presplit,
@@ -63,6 +64,7 @@ JOBS = {
     "distinct_tokens": landing.distinct_tokens,
     "transcode_text": landing.transcode_text,
     "read_directory": landing.read_directory,
+    "pair_lines": landing.pair_lines,
     "parse_quoted": audit.parse_quoted_job,
     "audit_ingest": audit.audit_ingest,
     "audit_rejects": audit.audit_rejects,
@@ -71,9 +73,12 @@ JOBS = {
     "normalize_ipv4": audit.normalize_ipv4,
     "normalize_mac": audit.normalize_mac,
     "encrypt_columns": audit.encrypt_columns,
+    "reply_threads": audit.reply_threads,
     "batch_rows": members.batch_rows_job,
     "group_concat": members.group_concat_job,
     "reconcile_members": members.reconcile_members_job,
+    "table_lifecycle": tables.table_lifecycle,
+    "add_family": tables.add_family,
     "row_width_stats": profiling.row_width_stats,
     "hot_rows_top": profiling.hot_rows_top,
     "undeclared_families": profiling.undeclared_families,

@@ -14,8 +14,9 @@ from widecol.functions.binary import utf8_bytes
 from widecol.functions.digests import md5_short, md5_upper, sha1_hex
 from widecol.functions.network import ipv4_to_long, long_to_ipv4, long_to_mac, mac_to_long
 from widecol.operators.cleaning import encrypt_hex, type_by_name, type_of_name
+from widecol.operators.graph import connected_components
 from widecol.operators.records import ColumnMapping, records_to_cells
-from widecol.session import output_dir, read_table
+from widecol.session import output_dir, read_table, stage
 from widecol.sources.lines import Parsed, parse_named_records, parse_quoted
 from widecol.sources.tables import append_cells, create_table, read_cells_table
 
@@ -108,6 +109,24 @@ def encrypt_columns(spark: SparkSession, data_dir: str, key: bytes = DEFAULT_KEY
     )
 
 
+def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit records grouped into threads: ``accessid``, the smallest one of its thread, and the thread's size.
+
+    Records are joined by replies, directly or through others. Replies to no
+    known record join nothing; records without an accessid are ignored.
+    """
+    records = typed_audit(split_audit(spark, data_dir).records).where("accessid is not null")
+    replies = stage(records.select("accessid", "replyaccessid").distinct(), "replies")
+    nodes = replies.select("accessid").distinct()
+    links = replies.where("accessid != replyaccessid").join(nodes.withColumnRenamed("accessid", "replyaccessid"), "replyaccessid")
+    threads = connected_components(links, "accessid", "replyaccessid")
+    placed = nodes.join(threads, F.col("accessid") == F.col("vertex"), "left").select(
+        "accessid", F.coalesce("component", "accessid").alias("thread_id")
+    )
+    sizes = placed.groupBy("thread_id").agg(F.count(F.lit(1)).alias("members"))
+    return placed.join(sizes, "thread_id").select("accessid", "thread_id", "members")
+
+
 FINGERPRINT_COLUMNS_SQL = """
 SELECT line_id, upper(md5(value)) AS md5_upper,
        CASE WHEN ltrim(md5(value), '0') = '' THEN '0' ELSE ltrim(md5(value), '0') END AS md5_short,

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widecol.operators import paging
+from widecol.operators.reads import filter_by_values
 from widecol.operators.versions import newest_cells
+from widecol.session import stage
 from widecol.sources.cells import read_cells
 
 PAGE_SIZE = 10
@@ -60,6 +62,30 @@ def page_walk_job(spark: SparkSession, data_dir: str, table: str = "metrics", si
     return paging.page_walk(keys, size)
 
 
+def search_pages(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "logs",
+    start: bytes = b"h05",
+    stop: bytes = b"h12",
+    conditions: tuple[tuple[str, str, bytes], ...] = (("events", "severity", b"7"),),
+    size: int = PAGE_SIZE,
+) -> DataFrame:
+    """All pages of a search: rows with ``start`` <= key < ``stop`` that meet the conditions, with their newest cells.
+
+    Rows lacking a tested column match. Only matching rows take up places.
+    """
+    key = F.col("row_key")
+    cells = read_cells(spark, data_dir, [table]).where((key >= F.lit(bytearray(start))) & (key < F.lit(bytearray(stop))))
+    matching = filter_by_values(newest_cells(cells), list(conditions), filter_if_missing=False)
+    found = stage(matching.select("row_key", "family", "qualifier", "value"), "search-results")
+    pages = paging.page_walk(found.select("row_key").distinct(), size)
+    last = pages.agg(F.max("page")).first()[0] or 0
+    return found.join(pages, "row_key").select(
+        "page", "pos", "row_key", "family", "qualifier", "value", (F.col("page") < last).alias("has_next")
+    )
+
+
 _NEWEST_SQL = """
 WITH newest AS (
   SELECT table_name, row_key, family, coalesce(qualifier, '') AS qualifier, ts, seq, value FROM cell_versions
@@ -108,3 +134,13 @@ r AS (SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER
 SELECT r.row_key, family, qualifier, ts, value, rank::INT AS rank, (SELECT count(*) FROM top) > 10 AS has_next
 FROM r JOIN top USING (row_key) WHERE top.i <= 10 AND rank <= 3
 """
+
+SEARCH_PAGES_SQL = _NEWEST_SQL + """,
+hit AS (SELECT row_key FROM newest WHERE table_name = 'logs' AND row_key >= 'h05'::BLOB AND row_key < 'h12'::BLOB
+        GROUP BY row_key
+        HAVING coalesce(bool_and(value = '7'::BLOB) FILTER (WHERE family = 'events' AND qualifier = 'severity'), true)),
+n AS (SELECT row_key, row_number() OVER (ORDER BY row_key) - 1 AS i, count(*) OVER () AS total FROM hit)
+SELECT (i // 10 + 1)::INT AS page, (i % 10 + 1)::INT AS pos, row_key, family, qualifier, value,
+       (i // 10 + 1) * 10 < total AS has_next
+FROM newest JOIN n USING (row_key) WHERE table_name = 'logs'
+"""
