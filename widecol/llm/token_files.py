@@ -32,6 +32,8 @@ BLOCK_IDS = 1 << 20
 MIN_COUNT = 8
 #: Pieces of text whose ids a task remembers.
 KNOWN_PIECES = 200_000
+#: New pieces that are encoded as one text.
+JOINED = 1000
 #: A blank next to other white space, where a text must not be cut.
 UNEVEN = re.compile(r" \s|\s ")
 CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -50,19 +52,38 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        #: Whether a token begins with a blank, which byte-level vocabularies write as Ġ.
+        self.opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.opens[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype=np.uint32).tobytes() for x in found]
 
+    def _learn(self, pieces: list[str]) -> None:
+        """Remember the ids of each of ``pieces`` after a blank.
+
+        Pieces without blanks of their own are joined, encoded together and told
+        apart by the tokens that begin with a blank.
+        """
+        plain = [p for p in pieces if p and " " not in p and not p[-1].isspace()]
+        groups = [plain[at : at + JOINED] for at in range(0, len(plain), JOINED)]
+        for group, ids in zip(groups, self._encode([" " + " ".join(group) for group in groups])):
+            starts = 4 * np.flatnonzero(self.opens[np.frombuffer(ids, np.uint32)])
+            if len(starts) == len(group):
+                bounds = [*starts.tolist(), len(ids)]
+                self.known.update(zip(group, (ids[a:b] for a, b in zip(bounds, bounds[1:]))))
+        rest = [p for p in pieces if p not in self.known]
+        self.known.update(zip(rest, self._encode([" " + p for p in rest])))
+
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         cut = [CUT.split(t) if UNEVEN.search(t) else t.split(" ") for t in texts]
         heads = self._encode([pieces[0] for pieces in cut])
         wanted = set().union(*cut)
         if len(self.known) > KNOWN_PIECES:
             self.known.clear()
-        new = list(wanted.difference(self.known))
-        self.known.update(zip(new, self._encode([" " + piece for piece in new])))
+        self._learn(list(wanted.difference(self.known)))
         end = np.uint32(END_ID).tobytes()
         joined = (head + b"".join(map(self.known.__getitem__, pieces[1:])) + end for head, pieces in zip(heads, cut))
         return [np.frombuffer(ids, np.uint32) for ids in joined]
