@@ -133,6 +133,18 @@ def test_large_groups_of_near_copies_match_brute_force(spark):
     assert [got[i]["component_id"] for i in range(len(texts))] == group and 1 < len(set(group)) < len(texts)
 
 
+def test_near_copies_among_many_texts_of_one_template(spark):
+    """All texts share 70 of 100 words, which makes none of them near copies; each has one near copy."""
+    template, texts = " ".join(f"s{i}" for i in range(70)), []
+    for i in range(600):
+        own = [f"o{i}x{j}" for j in range(30)]
+        texts.append(" ".join([template, *own]))
+        own[8], own[20] = "changed", "other"
+        texts.append(" ".join([template, *own]))
+    got = by_id(near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [got[i]["component_id"] for i in range(len(texts))] == [i - i % 2 for i in range(len(texts))]
+
+
 def test_decontamination(docs, none, spark):
     items = spark.createDataFrame([(1, PASSAGE.upper()), (2, "one"), (3, None), (None, "x")], "item_id long, text string")
     found = {r["doc"]["doc_id"]: r for r in decontamination.find_items(docs, items).collect()}
