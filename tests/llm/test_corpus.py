@@ -107,6 +107,14 @@ def test_quality_spares_good_text(spark, none):
     assert quality.keep_good(none, labels).columns == none.columns
 
 
+def test_quality_needs_few_labels_in_each_language(spark):
+    """With 440 good labels a language, 1% at an error rate of 5% over four languages is just provable."""
+    rows = [(i, " ".join(f"d{i}x{j}" + " ###" * (i % 11 == 0) for j in range(60)), "abcd"[i % 4]) for i in range(1940)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 11 > 0)) for i in range(1940)], "doc_id long, quality int")
+    assert {r["doc_id"] for r in quality.keep_good(docs, labels).collect()} == {i for i in range(1940) if i % 11}
+
+
 def test_near_duplicates(docs, none):
     got = by_id(near_duplicates.near_duplicates(docs))
     assert [got[i]["component_id"] for i in (4, 5, 6)] == [4, 4, 4] and got[7]["kept"]

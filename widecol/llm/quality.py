@@ -1,10 +1,10 @@
 """Quality rules whose cutoffs are proven, on labelled documents, to spare good text.
 
 Each document gets a few signals (symbols per word, share of repeated lines and
-so on). For every stratum, such as a language, and every signal, candidate
-cutoffs are tried from the mildest to the strictest on the labelled documents.
-A cutoff holds only while the exact binomial test rejects the hypothesis that
-it would turn away more than the allowed share of good documents.
+so on). For every stratum, such as a language, cutoffs are added one by one, first
+those that catch the most bad documents. They hold only while the exact binomial
+test rejects the hypothesis that all of them together would turn away more than
+the allowed share of good documents.
 """
 
 from __future__ import annotations
@@ -117,42 +117,53 @@ def certify_cutoffs(labelled: DataFrame, max_false_rejection: float = 0.01, erro
     """One row per ``stratum`` with a cutoff for each signal, null where none is proven.
 
     ``labelled`` holds ``stratum``, ``good`` (boolean) and the signals of the
-    labelled documents. The allowed share of good documents rejected is split
-    evenly over the signals. The error rate is split over all strata and
-    signals (Bonferroni); within one of them, cutoffs are tested from mild to
-    strict and testing ends at the first that fails, which needs no further
-    correction. Of the proven cutoffs, the mildest that rejects the most bad
-    documents is taken. Strata with too few labels prove nothing and reject
-    nothing.
+    labelled documents. The bad ones alone decide in which order cutoffs are
+    added, and those that catch no further one are left out. The good ones then
+    test each set of cutoffs as a whole, and testing ends at the first set that
+    fails. So the sets of a stratum need no correction for each other, and the
+    error rate is split over the strata only (Bonferroni). Strata with too few
+    labels prove nothing and reject nothing.
     """
-    tries = [(s, i, c) for s in SIGNALS for i, c in enumerate(CUTOFFS[s])]
-    counted = labelled.groupBy("stratum").agg(
-        F.count_if("good").alias("n"),
-        *[
-            F.struct(
-                F.lit(s).alias("signal"),
-                F.lit(i).alias("rank"),
-                F.lit(c).alias("cutoff"),
-                F.count_if((F.col(s) > c) & F.col("good")).alias("k"),
-                F.count_if((F.col(s) > c) & ~F.col("good")).alias("caught"),
-            ).alias(f"_{s}_{i}")
-            for s, i, c in tries
-        ],
+    mildest = [F.coalesce(*[F.when(F.col(s) > c, i) for i, c in enumerate(CUTOFFS[s])], F.lit(len(CUTOFFS[s]))) for s in SIGNALS]
+    kinds = stage(labelled.groupBy("stratum", "good", F.array(*mildest).alias("ranks")).agg(F.count(F.lit(1)).alias("n")), "labelled-kinds")
+    bad = kinds.where(~F.col("good"))
+    tries = [F.struct(F.lit(j).alias("signal"), F.lit(i).alias("rank"), F.lit(c).alias("cutoff")) for j, s in enumerate(SIGNALS) for i, c in enumerate(CUTOFFS[s])]
+    step = F.struct((-F.sum("n")).alias("order"), F.col("t.rank").alias("rank"), F.col("t.signal").alias("signal"), F.col("t.cutoff").alias("cutoff"))
+    ordered = (
+        bad.select("stratum", "n", "ranks", F.explode(F.array(*tries)).alias("t"))
+        .where(F.get("ranks", F.col("t.signal")) == F.col("t.rank"))
+        .groupBy("stratum", "t")
+        .agg(step.alias("step"))
+        .groupBy("stratum")
+        .agg(F.sort_array(F.collect_list("step")).alias("steps"))
     )
-    strata = counted.agg(F.count(F.lit(1)).alias("strata"))
-    flat = counted.select("stratum", "n", F.explode(F.array(*[f"_{s}_{i}" for s, i, _ in tries])).alias("t")).select(
-        "stratum", "n", "t.*"
+
+    def caught(rows: DataFrame, steps: DataFrame) -> DataFrame:
+        """``rows`` with the number of the first step that rejects them, 0 if none does."""
+        rejects = F.transform("steps", lambda x: F.get("ranks", x["signal"]) <= x["rank"])
+        return rows.join(steps, "stratum").withColumn("first", F.array_position(rejects, True).cast("int"))
+
+    useful = (
+        caught(bad, ordered)
+        .where("first > 0")
+        .groupBy("stratum")
+        .agg(F.sort_array(F.collect_set(F.element_at("steps", F.col("first")))).alias("steps"))
     )
-    allowed = F.log(F.lit(error_rate / len(SIGNALS)) / F.col("strata"))
-    in_order = Window.partitionBy("stratum", "signal").orderBy("rank")
-    tail = log_binomial_tail(F.col("n"), F.col("k"), max_false_rejection / len(SIGNALS))
-    tested = flat.join(F.broadcast(strata)).withColumn(
-        "proven", F.min(tail <= allowed).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    counted = (
+        caught(kinds.where("good"), useful)
+        .select("stratum", "n", "first", F.posexplode("steps").alias("i", "step"))
+        .groupBy("stratum", "i", "step")
+        .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("first").between(1, F.col("i") + 1), F.col("n")).otherwise(0)).alias("k"))
     )
-    best = F.max_by("cutoff", F.struct("caught", -F.col("rank")))
-    chosen = tested.where(F.col("proven") & (F.col("caught") > 0)).groupBy("stratum", "signal").agg(best.alias("cutoff"))
-    return chosen.groupBy("stratum").agg(
-        *[F.max(F.when(F.col("signal") == s, F.col("cutoff"))).alias(f"max_{s}") for s in SIGNALS]
+    strata = kinds.agg(F.countDistinct("stratum").alias("strata"))
+    allowed = F.log(F.lit(error_rate) / F.col("strata"))
+    so_far = Window.partitionBy("stratum").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+    tail = log_binomial_tail(F.col("n"), F.col("k"), max_false_rejection)
+    tested = counted.join(F.broadcast(strata)).withColumn("proven", F.min(tail <= allowed).over(so_far))
+    return (
+        tested.where("proven")
+        .groupBy("stratum")
+        .agg(*[F.min(F.when(F.col("step.signal") == j, F.col("step.cutoff"))).alias(f"max_{s}") for j, s in enumerate(SIGNALS)])
     )
 
 
