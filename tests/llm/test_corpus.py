@@ -181,6 +181,20 @@ def test_surrogates_keep_references_apart(spark, none):
     assert surrogates.replace_personal(none, "key").count() == 0
 
 
+def test_no_part_of_a_name_stays(spark):
+    """The names are made up for the test."""
+    cases = [
+        ("Mr ", "John Paul Smith"), ("Mr ", "McDonald"), ("Frau Dr. ", "Baum"), ("Mr ", "Jean-Luc Picard"), ("Mr ", "O'Brien"),
+        ("Mr. ", "J. R. Smith"), ("Mr ", "John F Kennedy"), ("Herr ", "Ludwig van Beethoven"), ("Mr ", "Smith"),
+    ]
+    texts = [(i, f"Then {title}{name} said so. He left.") for i, (title, name) in enumerate(cases)]
+    got = by_id(surrogates.replace_personal(spark.createDataFrame(texts, "doc_id long, text string"), "key"))
+    for i, (title, name) in enumerate(cases):
+        text = got[i]["text"]
+        assert text.startswith("Then " + title) and text.endswith(" said so. He left.") and got[i]["n_replaced"] == 1
+        assert not any(part in text for part in re.findall(r"\w{3,}", name) + ["Donald", "Brien"]), text
+
+
 def test_more_values_than_surrogates_of_their_format(spark):
     """Of one digit, an at sign and one more digit there are only a hundred."""
     rows = [(i, f"{i % 10}@{i // 10 % 10}.{'com' if i < 100 else 'org'}") for i in range(200)]

@@ -16,16 +16,26 @@ TITLES = {
     "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "Κυρία"],
     "m": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин", "Κύριος"],
 }
+#: Titles that may stand between a form of address and the name.
+DEGREES = ["Dr", "Prof", "Professor", "Professorin", "Doktor", "Doctor", "med", "phil", "jur", "rer", "nat"]
 #: Endings that mark a given name as a woman's or a man's, in Latin, Greek and Cyrillic script.
 ENDINGS = {"latin": ("a", "o"), "greek": ("α", "ος"), "cyrillic": ("а", "ий")}
 
-NAME = r"\p{Lu}\p{Ll}+(?:[ -]\p{Lu}\p{Ll}+)?"
+ADDRESS = "(?:" + "|".join(t for ts in TITLES.values() for t in ts) + r")\.? "
+TITLE_RUN = ADDRESS + "(?:" + ADDRESS + "|(?:" + "|".join(DEGREES) + r")\.? ){0,5}"
+#: A word of a name, with inner capitals and apostrophes, or an initial.
+NAME_WORD = (
+    r"(?:\p{Lu}(?:\.|(?= \p{Lu}))"
+    r"|\p{Lu}(?:[\p{Lu}\p{Ll}\p{M}]++|(?=['’]))(?:['’](?=\p{Lu}|\p{Ll}{3})[\p{Lu}\p{Ll}\p{M}]++){0,3})"
+)
+PARTICLE = r"(?:(?:(?:von|van)(?: de[nmr])?|de(?: la| las| los)?|del|della|di|da|dos|du|ten|ter|bin|ibn) )?"
+NAME = PARTICLE + NAME_WORD + "(?:[ -]?" + PARTICLE + NAME_WORD + "){0,9}"
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,8}\.[A-Za-z]{2,}",
     "ip": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
     "card": r"(?<![0-9])[3-6](?:[ -]?[0-9]){12,18}(?![0-9])",
     "phone": r"(?<![0-9+])\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{2,4}\)?){2,4}(?![0-9])|(?<![0-9(])\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])",
-    "name": r"(?<!\p{L})(?=\p{Lu})(?:" + "|".join(t for ts in TITLES.values() for t in ts) + r")\.? " + NAME,
+    "name": r"(?<!\p{L})(?=\p{Lu})" + TITLE_RUN + NAME,
 }
 ANY = "|".join(PATTERNS.values())
 
@@ -98,10 +108,12 @@ def _card(value: Column, digest: Column) -> Column:
 
 
 def _name(value: Column, digest: Column) -> Column:
-    """The title of ``value`` and another name in its script, with the ending of its gender."""
-    title, name = F.regexp_extract(value, r"^(\S+ )", 1), F.regexp_extract(value, r"^\S+ (.*)$", 1)
-    given, rest = F.regexp_extract(name, r"^(\p{L}+)", 1), F.regexp_extract(name, r"^\p{L}+(.*)$", 1)
-    female = F.regexp_replace(title, r"[. ]", "").isin(TITLES["f"])
+    """The titles of ``value`` and another name in its script, with the ending of its gender."""
+    title = F.regexp_extract(value, f"^({TITLE_RUN})", 1)
+    name = F.substring(value, F.length(title) + 1, F.length(value))
+    given = F.regexp_extract(name, r"^.*?\p{Lu}[\p{L}\p{M}]+", 0)
+    rest = F.substring(name, F.length(given) + 1, F.length(name))
+    female = F.arrays_overlap(F.split(F.translate(title, ".", ""), " "), F.array(*map(F.lit, TITLES["f"])))
     script = F.when(given.rlike(r"\p{IsCyrillic}"), "cyrillic").when(given.rlike(r"\p{IsGreek}"), "greek").otherwise("latin")
     ending = F.lit("")
     for name_of, (woman, man) in ENDINGS.items():
@@ -160,7 +172,7 @@ def replace_personal(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
     """Each document with its personal data replaced: the id, ``n_replaced`` and ``text``.
 
     Detected are e-mail addresses, IPv4 addresses, card and phone numbers, and
-    names after a form of address. A surrogate keeps the kind, the length and
+    whole names after a form of address and further titles. A surrogate keeps the kind, the length and
     punctuation of its value, the script and case of its letters, and the gender
     that the form of address tells. It is drawn by a digest under ``key``, so
     who lacks the key cannot retrace it. A null text becomes empty. One row per
