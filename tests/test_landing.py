@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import collections
+import os
 import re
 
 import pyarrow.parquet as pq
 import pytest
 
 from widecol.plans import landing
+from widecol.sources.files import decoded_lines, read_numbered_lines
 
 
 def _split_tokens(line: str) -> list[str]:
@@ -71,3 +73,49 @@ def test_date_folders(spark, tables, files):
             want[f["path"]] = (folder, f["content"].decode("utf-8", errors="replace"))
     got = {r.path: (r.folder, r.content) for r in landing.read_directory(spark, tables).collect()}
     assert got == want
+
+
+@pytest.fixture()
+def small_splits(spark):
+    """Files above a few kilobytes are cut into many splits."""
+    settings = {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "10"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def test_numbered_lines_of_split_files(spark, small_splits, scratch_dir):
+    """The files are made up for the test; breaks of all kinds fall on any byte of a split."""
+    long = [f"{i} {'x' * (i % 61)}" for i in range(9000)]
+    files = {
+        "in/long.txt": "\r\n".join(long).encode(),
+        "in/deep/er/short.txt": "one\r\ntwo\rthree\n\n ümlaut ,, \n".encode(),
+        "in/bad.txt": b"\xef\xbb\xbfmark\n\xff bad\n\n",
+        "in/empty.txt": b"",
+        "in/_marker": b"no line",
+    }
+    for name, content in files.items():
+        os.makedirs(os.path.dirname(f"{scratch_dir}/{name}"), exist_ok=True)
+        with open(f"{scratch_dir}/{name}", "wb") as f:
+            f.write(content)
+    want = {
+        "long.txt": long,
+        "short.txt": ["one", "two", "three", "", " ümlaut ,, "],
+        "bad.txt": ["mark", "\ufffd bad", ""],
+    }
+    got = collections.defaultdict(dict)
+    for r in read_numbered_lines(spark, f"{scratch_dir}/in").collect():
+        assert got[r.path.rsplit("/", 1)[1]].setdefault(r.line_no, r.line) == r.line
+    assert {name: [lines[i] for i in sorted(lines)] for name, lines in got.items()} == want
+    assert all(sorted(lines) == list(range(1, len(lines) + 1)) for lines in got.values())
+
+
+def test_one_malformed_file_does_not_stop_the_others(spark):
+    """The bytes are corrupted on purpose."""
+    contents = ["好\n".encode("gb2312"), b"\xff\xffab\n\x81", b""]
+    rows = [(f"p{i}", bytearray(c)) for i, c in enumerate(contents)]
+    lines = decoded_lines(spark.createDataFrame(rows, "path string, content binary"), "GB2312")
+    want = [("p0", 1, "好"), ("p1", 1, "\ufffd\ufffdab"), ("p1", 2, "\ufffd")]
+    assert sorted(tuple(r) for r in lines.collect()) == want

@@ -73,13 +73,14 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def enable_legacy_charsets(spark: SparkSession) -> None:
-    """Let ``decode``/``encode`` accept every JVM charset (GB2312, GBK, ...).
+    """Let ``decode``/``encode`` accept every JVM charset (GB2312, GBK, ...) and replace malformed bytes.
 
-    Spark restricts these functions to a short list of Unicode charsets
-    unless this setting is on. It is read when the plan is analysed and
-    when it runs, so it stays set for the session.
+    Without these settings Spark restricts the functions to a short list of
+    Unicode charsets and stops at the first malformed byte. They are read when
+    the plan is analysed and when it runs, so they stay set for the session.
     """
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    spark.conf.set("spark.sql.legacy.codingErrorAction", "true")
 
 
 def table_path(data_dir: str, name: str) -> str:
