@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from widecol.functions.binary import bytes_to_long, long_to_bytes
+from widecol.operators.keys import KeyFilter, group_apart
 from widecol.operators.versions import (
     COORDINATE,
     newest_cells,
@@ -31,9 +32,13 @@ def bulk_put(cells: DataFrame, puts: DataFrame) -> DataFrame:
 
 
 def put_if_exists(puts: DataFrame, cells: DataFrame) -> DataFrame:
-    """Puts whose row ``(table_name, row_key)`` already holds a stored cell."""
-    rows = cells.select("table_name", "row_key").distinct()
-    return puts.join(rows, ["table_name", "row_key"], "left_semi")
+    """Puts whose row ``(table_name, row_key)`` already holds a stored cell.
+
+    Only keys of rows that the puts may name leave the tasks that read ``cells``.
+    """
+    row = ["table_name", "row_key"]
+    named = cells.where(KeyFilter(puts, row).may_hold())
+    return puts.join(group_apart(named, row), row, "left_semi")
 
 
 def put_changes(cells: DataFrame, puts: DataFrame) -> DataFrame:
@@ -129,26 +134,29 @@ def delete_cells(
     deletes uncover version k+1 if the family retains it. Row deletes (null
     family) are not handled here. Returns every remaining version with
     ``version_rank`` renumbered from 1.
+
+    Families that no request may name skip the joins with the requests.
     """
     lim = limits.select(
         "table_name", "family", F.greatest(F.col("max_versions"), F.lit(1)).alias("_keep")
     ).dropDuplicates(["table_name", "family"])
-    ranked = ordered_versions(versions, bound=max(1, max_limit))
-    retained = (
-        ranked.join(lim, ["table_name", "family"], "left")
-        .where(F.col("version_rank") <= F.coalesce(F.col("_keep"), F.lit(1)))
-        .drop("_keep")
-    )
+
+    def retained(part: DataFrame) -> DataFrame:
+        ranked = ordered_versions(part, bound=max(1, max_limit)).join(lim, ["table_name", "family"], "left")
+        return ranked.where(F.col("version_rank") <= F.coalesce(F.col("_keep"), F.lit(1))).drop("_keep")
+
+    family = ["table_name", "row_key", "family"]
     reqs = requests.where(F.col("family").isNotNull()).dropDuplicates(["request_id"])
-    family_deletes = reqs.where(F.col("qualifier").isNull()).select("table_name", "row_key", "family").distinct()
-    column_deletes = (
-        reqs.where(F.col("qualifier").isNotNull()).groupBy(*COORDINATE).agg(F.count(F.lit(1)).alias("_k"))
-    )
-    out = (
-        retained.join(family_deletes, ["table_name", "row_key", "family"], "left_anti")
+    family_deletes = group_apart(reqs.where(F.col("qualifier").isNull()), family)
+    column_deletes = group_apart(reqs.where(F.col("qualifier").isNotNull()), COORDINATE, F.count(F.lit(1)).alias("_k"))
+    named = KeyFilter(reqs, family).may_hold()
+    deleted = F.coalesce(F.col("_k"), F.lit(0))
+    left = (
+        retained(versions.where(named))
         .join(column_deletes, COORDINATE, "left")
-        .where(F.col("version_rank") > F.coalesce(F.col("_k"), F.lit(0)))
-        .withColumn("version_rank", F.col("version_rank") - F.coalesce(F.col("_k"), F.lit(0)))
+        .where(F.col("version_rank") > deleted)
+        .withColumn("version_rank", F.col("version_rank") - deleted)
         .drop("_k")
+        .join(family_deletes, family, "left_anti")
     )
-    return out
+    return retained(versions.where(~named)).unionByName(left)

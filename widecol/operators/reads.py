@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from widecol.operators.versions import newest_cells
+from widecol.operators.keys import group_apart
+from widecol.operators.versions import COORDINATE, newest_cells, normalize_qualifier
 
 
 def scan_range(cells: DataFrame, start: bytes | None = None, stop: bytes | None = None) -> DataFrame:
@@ -46,6 +47,28 @@ def project_columns(
     return cells.where(cond)
 
 
+def _tested_rows(newest: DataFrame, conditions: list[tuple[str, str, bytes]]) -> tuple[DataFrame, list[str]]:
+    """Rows with a tested column; for condition i, ``_has{i}`` and ``_ok{i}`` say if the column exists and is equal."""
+    row_keys = [c for c in ("table_name", "row_key") if c in newest.columns]
+    tested = F.lit(False)
+    aggs = []
+    for i, (fam, qual, val) in enumerate(conditions):
+        is_col = (F.col("family") == fam) & (F.col("qualifier") == qual)
+        tested = tested | is_col
+        aggs.append(F.max(is_col.cast("int")).alias(f"_has{i}"))
+        aggs.append(F.max((is_col & (F.col("value") == F.lit(bytearray(val)))).cast("int")).alias(f"_ok{i}"))
+    return group_apart(newest.where(tested), row_keys, *aggs), row_keys
+
+
+def matching_rows(newest: DataFrame, conditions: list[tuple[str, str, bytes]]) -> DataFrame:
+    """Keys of the rows that have every tested column, with the given bytes as its newest value."""
+    flags, row_keys = _tested_rows(newest, conditions)
+    passing = F.lit(True)
+    for i in range(len(conditions)):
+        passing = passing & (F.col(f"_has{i}") == 1) & (F.col(f"_ok{i}") == 1)
+    return flags.where(passing).select(*row_keys)
+
+
 def filter_by_values(
     newest: DataFrame,
     conditions: list[tuple[str, str, bytes]],
@@ -58,21 +81,10 @@ def filter_by_values(
     ``filter_if_missing``. Only the tested coordinates are aggregated per
     row; the row set is then applied with a semi or anti join.
     """
-    row_keys = [c for c in ("table_name", "row_key") if c in newest.columns]
-    tested = F.lit(False)
-    aggs = []
-    for i, (fam, qual, val) in enumerate(conditions):
-        is_col = (F.col("family") == fam) & (F.col("qualifier") == qual)
-        tested = tested | is_col
-        aggs.append(F.max(is_col.cast("int")).alias(f"_has{i}"))
-        aggs.append(F.max((is_col & (F.col("value") == F.lit(bytearray(val)))).cast("int")).alias(f"_ok{i}"))
-    flags = newest.where(tested).groupBy(*row_keys).agg(*aggs)
     if filter_if_missing:
-        passing = F.lit(True)
-        for i in range(len(conditions)):
-            passing = passing & (F.col(f"_has{i}") == 1) & (F.col(f"_ok{i}") == 1)
-        keys = flags.where(passing).select(*row_keys)
-        return newest.join(keys, row_keys, "left_semi")
+        keys = matching_rows(newest, conditions)
+        return newest.join(keys, keys.columns, "left_semi")
+    flags, row_keys = _tested_rows(newest, conditions)
     failing = F.lit(False)
     for i in range(len(conditions)):
         failing = failing | ((F.col(f"_has{i}") == 1) & (F.col(f"_ok{i}") == 0))
@@ -89,15 +101,17 @@ def rows_of(cells: DataFrame, keys: DataFrame) -> DataFrame:
     return cells.join(keys.select("table_name", "row_key"), ["table_name", "row_key"], "left_semi")
 
 
-def bulk_get(requests: DataFrame, cells: DataFrame) -> DataFrame:
+def bulk_get(requests: DataFrame, cells: DataFrame, apart: bool = False) -> DataFrame:
     """Newest cells of every requested row that exists, once per request.
 
     ``requests`` has ``request_id, table_name, row_key``; null keys and misses
     give no rows. Cells are first cut to the requested rows with a semi join,
-    so version resolution only touches requested rows.
+    so version resolution only touches requested rows. With ``apart``, Spark
+    can split these joins where a row is very wide; without it, cells that are
+    stored bucketed by row key stay where they are.
     """
     req = requests.where(F.col("row_key").isNotNull())
-    newest = newest_cells(rows_of(cells, req))
+    newest = newest_cells(rows_of(cells, req), apart=apart)
     return req.select("request_id", "table_name", "row_key").join(newest, ["table_name", "row_key"], "inner")
 
 
@@ -112,13 +126,8 @@ def multi_get(requests: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFra
     bad = bad.where(F.col("_null") == 1).select("batch_id")
     good = requests.join(bad, "batch_id", "left_anti")
     wanted = good.select("table_name", "row_key")
-    widths = (
-        cells.join(wanted, ["table_name", "row_key"], "left_semi")
-        .select("table_name", "row_key", "family", F.coalesce(F.col("qualifier"), F.lit("")).alias("q"))
-        .distinct()
-        .groupBy("table_name", "row_key")
-        .agg(F.count(F.lit(1)).alias("cells"))
-    )
+    coordinates = normalize_qualifier(cells.join(wanted, ["table_name", "row_key"], "left_semi"))
+    widths = group_apart(group_apart(coordinates, COORDINATE), ["table_name", "row_key"], F.count(F.lit(1)).alias("cells"))
     out = good.join(widths, ["table_name", "row_key"], "left").select(
         "batch_id",
         "pos",

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from widecol.operators.keys import group_apart
+
 COORDINATE = ["table_name", "row_key", "family", "qualifier"]
 
 
@@ -34,16 +36,18 @@ def distinct_versions(cells: DataFrame) -> DataFrame:
     return cells.dropDuplicates(["cell_id"])
 
 
-def newest_cells(cells: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def newest_cells(cells: DataFrame, carry: tuple[str, ...] = (), apart: bool = False) -> DataFrame:
     """One row per coordinate with its newest ``ts``, ``seq`` and ``value``.
 
     ``carry`` names extra columns taken from the winning version. Copies do
-    not need removing first: they cannot change a maximum.
+    not need removing first: they cannot change a maximum. With ``apart``, a
+    join by row key that made ``cells`` can be split where a row is very wide.
     """
     c = normalize_qualifier(cells)
     keys = coordinate_of(c)
     winner = F.max(F.struct("ts", "seq", "value", *carry)).alias("_newest")
-    return c.groupBy(*keys).agg(winner).select(
+    grouped = group_apart(c, keys, winner) if apart else c.groupBy(*keys).agg(winner)
+    return grouped.select(
         *keys, *[F.col(f"_newest.{f}").alias(f) for f in ("ts", "seq", "value", *carry)]
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from widecol.functions.binary import bytes_to_long
 from widecol.operators import mutations as ops
-from widecol.operators.reads import bulk_get, filter_by_values, multi_get, rows_of
+from widecol.operators.reads import bulk_get, matching_rows, multi_get, rows_of
 from widecol.operators.versions import COORDINATE, newest_cells, retain_versions
 from widecol.session import output_dir, read_table
 from widecol.sources.cells import CELL_COLUMNS, VERSION_COLUMNS, read_cells
@@ -168,8 +168,8 @@ def delete_by_values_job(
     """
     out = out_dir or output_dir(spark, "delete_by_values")
     stored = read_cells(spark, data_dir, [table])
-    matching = filter_by_values(newest_cells(stored), list(conditions), filter_if_missing=True)
-    requests = matching.select("table_name", "row_key", F.lit(None).cast("string").alias("family")).distinct()
+    matching = matching_rows(newest_cells(stored), list(conditions))
+    requests = matching.withColumn("family", F.lit(None).cast("string"))
     write_cells(ops.bulk_delete(stored, requests).select(*VERSION_COLUMNS), out)
     return read_cells_table(spark, out).select(*VERSION_COLUMNS)
 
@@ -177,7 +177,7 @@ def delete_by_values_job(
 def bulk_get_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest cells of every requested row that exists, once per request."""
     requests = read_table(spark, data_dir, "key_requests")
-    out = bulk_get(requests, read_cells(spark, data_dir))
+    out = bulk_get(requests, read_cells(spark, data_dir), apart=True)
     return out.select("request_id", "table_name", "row_key", "family", "qualifier", "value")
 
 
