@@ -10,12 +10,17 @@ an executor loss recomputes the same numbering.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from widecol.operators.reads import filter_by_values
 from widecol.operators.versions import latest_versions, newest_cells
-from widecol.session import checkpoint_root
+from widecol.session import checkpoint_root, ship_package, stage, task_count
 
 _LOCAL_BITS = (1 << 33) - 1
 
@@ -30,12 +35,14 @@ def global_rank(
     """Add ``rank_col``: 1-based position of each row by ``order_cols`` within its group.
 
     Rows must be distinct on ``group_cols + order_cols`` for the rank to be
-    fully determined. A hot group is spread over many range partitions.
+    fully determined. A hot group is spread over many range partitions. Their
+    number follows the number of rows unless ``num_partitions`` is given; then
+    ``df`` is counted first and should be cheap to read, as stored tables are.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     group_cols, keys = list(group_cols), [*group_cols, *order_cols]
-    n = num_partitions or max(spark.sparkContext.defaultParallelism, 1)
+    n = num_partitions or task_count(df)
     numbered = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
@@ -67,7 +74,7 @@ def page_index(row_keys: DataFrame, size: int = 10) -> DataFrame:
     page has a next page only when a later row exists.
     """
     page, _ = page_of("rank", size)
-    ranked = global_rank(row_keys.select("row_key"), ["row_key"]).withColumn("page", page)
+    ranked = global_rank(stage(row_keys.select("row_key"), "row-keys"), ["row_key"]).withColumn("page", page)
     pages = ranked.groupBy("page").agg(
         F.min("row_key").alias("first_key"), F.max("row_key").alias("last_key"), F.count(F.lit(1)).alias("_n")
     )
@@ -88,7 +95,25 @@ def page_index(row_keys: DataFrame, size: int = 10) -> DataFrame:
 def page_walk(row_keys: DataFrame, size: int = 10) -> DataFrame:
     """Every row key with its page and position, as a page-by-page walk from the start would find them."""
     page, pos = page_of("rank", size)
-    return global_rank(row_keys.select("row_key"), ["row_key"]).select("row_key", page.alias("page"), pos.alias("pos"))
+    ranked = global_rank(stage(row_keys.select("row_key"), "row-keys"), ["row_key"])
+    return ranked.select("row_key", page.alias("page"), pos.alias("pos"))
+
+
+def _smallest(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    kept = None
+    for batch in batches:
+        keys = batch.column(0) if kept is None else pa.concat_arrays([kept, batch.column(0)])
+        kept = pc.unique(keys)
+        kept = kept.take(pc.sort_indices(kept)[:size])
+    if kept is not None:
+        yield pa.RecordBatch.from_arrays([kept], ["row_key"])
+
+
+def smallest_keys(rows: DataFrame, size: int) -> DataFrame:
+    """The ``size`` smallest different row keys (unsigned bytes), of which each task passes on no more than ``size``."""
+    ship_package(rows.sparkSession)
+    keys = rows.select("row_key").mapInArrow(partial(_smallest, size=size), "row_key binary")
+    return keys.distinct().orderBy("row_key").limit(size)
 
 
 def scan_page(
@@ -107,8 +132,8 @@ def scan_page(
     first page of a range; ``conditions`` keep only rows whose newest values
     match (see ``filter_by_values``); ``versions`` > 1 returns up to that
     many versions per cell with ``ts`` and ``rank``. Only the ``size + 1``
-    smallest qualifying keys are kept (a top-k, not a sort of the table);
-    those few keys are then broadcast to pick their cells.
+    smallest qualifying keys leave each task (a top-k, not a sort of the
+    table); those of the page are then broadcast to pick their cells.
     """
     after = cells if cursor is None else cells.where(F.col("row_key") > F.lit(bytearray(cursor)))
     if start is not None:
@@ -118,7 +143,7 @@ def scan_page(
     candidates = after
     if conditions:
         candidates = filter_by_values(newest_cells(after), list(conditions), filter_if_missing)
-    head = candidates.select("row_key").distinct().orderBy("row_key").limit(size + 1)
+    head = smallest_keys(candidates, size + 1)
     head = head.withColumn("_i", F.row_number().over(Window.orderBy("row_key"))).withColumn(
         "has_next", F.max("_i").over(Window.partitionBy(F.lit(0))) > size
     )

@@ -15,7 +15,6 @@ from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from widecol.functions.binary import range_id
 
@@ -25,7 +24,7 @@ class KeyRanges:
     """Split keys (range r holds keys in [split[r-1], split[r])) and heavy single-key ranges."""
 
     split_keys: list[bytes]
-    heavy: dict[int, int]  # range id -> number of write tasks for its one key
+    heavy: dict[int, int]  # range id -> how many even shares its one key weighs, rounded up
 
     def range_of(self, key: Column) -> Column:
         return range_id(key, self.split_keys)
@@ -79,18 +78,3 @@ def sample_keys(df: DataFrame, parts: int, per_range: int = 200, seed: int = 17)
         return []
     fraction = min(1.0, per_range * parts / total)
     return [bytes(r.row_key) for r in df.select("row_key").sample(fraction=fraction, seed=seed).collect()]
-
-
-def assign_ranges(df: DataFrame, ranges: KeyRanges, parts: int) -> DataFrame:
-    """Add ``range_id`` and spread the rows over ``parts`` tasks, sorted by key within each.
-
-    A heavy single-key range is split over several tasks by hashing the
-    rest of the coordinate, so no task gets a whole hot key.
-    """
-    rid = ranges.range_of(F.col("row_key")).cast("int")
-    spread = F.lit(0)
-    for r, tasks in ranges.heavy.items():
-        if tasks > 1:
-            spread = F.when(F.col("range_id") == r, F.pmod(F.xxhash64("family", "qualifier"), F.lit(tasks))).otherwise(spread)
-    out = df.withColumn("range_id", rid).withColumn("_spread", spread)
-    return out.repartition(parts, "range_id", "_spread").sortWithinPartitions("range_id", "row_key").drop("_spread")

@@ -13,10 +13,10 @@ from pyspark.sql.types import StructType
 
 from widecol.functions.binary import PRESPLIT_KEYS, md5_prefix_salt, range_id
 from widecol.operators.versions import COORDINATE, newest_cells
-from widecol.operators.ranges import assign_ranges, plan_ranges, sample_keys
+from widecol.operators.ranges import plan_ranges, sample_keys
 from widecol.session import checkpoint_root, output_dir, read_table
 from widecol.sources.cells import read_cells
-from widecol.sources.tables import create_table, write_key_ranges
+from widecol.sources.tables import save_families, write_key_ranges
 
 RANGED_PARTS = 64
 
@@ -50,7 +50,8 @@ def salted_presplit_load(
     range, sorted by the salted key.
     """
     out = out_dir or output_dir(spark, "salted_presplit_load")
-    newest = newest_cells(read_cells(spark, data_dir, [table]))
+    stored = read_cells(spark, data_dir, [table])
+    newest = newest_cells(stored)
     splits = table_split_keys(spark, data_dir, table)
     salted = newest.join(splits, "table_name").select(
         md5_prefix_salt("row_key").alias("row_key"),
@@ -64,20 +65,37 @@ def salted_presplit_load(
         "split_keys"
     )
     settings = read_table(spark, data_dir, "family_settings").where(F.col("table_name") == table)
-    settings.dropDuplicates(["table_name", "family"]).write.mode("errorifexists").parquet(f"{out}/families")
-    write_key_ranges(salted, f"{out}/cells")
+    save_families(settings.dropDuplicates(["table_name", "family"]), out)
+    write_key_ranges(salted, f"{out}/cells", stored)
     back = _read_ranges(spark, f"{out}/cells", salted.schema)
     return back.select("row_key", "original_key", "range_id", "family", "qualifier", "value")
 
 
 def write_presplit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every table's newest cells in 16 fixed ranges cut at '1'..'9', 'A'..'F'; one folder per range."""
+    """Every table's newest cells in 16 fixed ranges cut at '1'..'9', 'A'..'F'; one folder per range.
+
+    The declaration stored with them (see ``families_of``) names every family
+    that holds cells, with its version limit and these split keys.
+    """
     out = out_dir or output_dir(spark, "write_presplit")
-    newest = newest_cells(read_cells(spark, data_dir)).select(*COORDINATE, "value")
+    stored = read_cells(spark, data_dir)
+    newest = newest_cells(stored).select(*COORDINATE, "value")
     laid = newest.withColumn("range_id", range_id(F.col("row_key"), PRESPLIT_KEYS).cast("int"))
-    create_table(spark, out, "presplit", [], split_keys=PRESPLIT_KEYS)
-    write_key_ranges(laid, f"{out}/cells")
-    return _read_ranges(spark, f"{out}/cells", laid.schema).select(*COORDINATE, "value", "range_id")
+    write_key_ranges(laid, f"{out}/cells", stored)
+    back = _read_ranges(spark, f"{out}/cells", laid.schema)
+    family = ["table_name", "family"]
+    limits = read_table(spark, data_dir, "family_settings").select(*family, "max_versions", "min_versions")
+    declared = back.select(*family).distinct().join(limits.dropDuplicates(family), family, "left")
+    save_families(
+        declared.select(
+            *family,
+            F.coalesce("max_versions", F.lit(1)).alias("max_versions"),
+            F.coalesce("min_versions", F.lit(0)).alias("min_versions"),
+            F.array(*map(F.lit, PRESPLIT_KEYS)).alias("split_keys"),
+        ),
+        out,
+    )
+    return back.select(*COORDINATE, "value", "range_id")
 
 
 def write_ranged(
@@ -89,14 +107,15 @@ def write_ranged(
     and the write). Split keys come from a bounded sample weighted by cells,
     so a range holds about total/parts cells and a very heavy key gets a
     range of its own; a key never spans two ranges. Each range is written to
-    its own folder, sorted by key; the result summarises the ranges.
+    its own folder, sorted by key, in as many files as its cells need; the
+    result summarises the ranges.
     """
     out = out_dir or output_dir(spark, "write_ranged")
     checkpoint_root(spark)
     newest = newest_cells(read_cells(spark, data_dir)).select(*COORDINATE, "value").checkpoint(eager=True)
     plan = plan_ranges(sample_keys(newest, parts), parts)
-    laid = assign_ranges(newest, plan, parts)
-    laid.write.mode("errorifexists").partitionBy("range_id").parquet(f"{out}/cells")
+    laid = newest.withColumn("range_id", plan.range_of(F.col("row_key")).cast("int"))
+    write_key_ranges(laid, f"{out}/cells", newest)
     back = _read_ranges(spark, f"{out}/cells", laid.schema)
     return back.groupBy("range_id").agg(
         F.min("row_key").alias("lower_key"), F.max("row_key").alias("upper_key"), F.count(F.lit(1)).alias("cells")

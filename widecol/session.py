@@ -57,6 +57,18 @@ def stage(df, name: str):
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Rows that one task of a sort or a layout takes, about.
+TASK_ROWS = 500_000
+
+
+def task_count(df, rows_per_task: int | None = None) -> int:
+    """How many tasks the rows of ``df`` need, so that tasks stay equally large however much data there is.
+
+    ``df`` is counted, which costs little for stored tables: Parquet keeps its row counts.
+    """
+    return max(1, -(-df.count() // (rows_per_task or TASK_ROWS)))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Let Python workers import this package, wherever it lies on the driver.
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from widecol.session import task_count
 from widecol.sources.cells import CELL_COLUMNS
 
 FAMILY_SCHEMA = "table_name string, family string, max_versions int, min_versions int, split_keys array<string>"
@@ -40,6 +41,11 @@ def create_table(
     return table_dir
 
 
+def save_families(families: DataFrame, table_dir: str) -> None:
+    """Store the declared families of a table, of which there are few."""
+    families.coalesce(1).write.mode("errorifexists").parquet(f"{table_dir}/families")
+
+
 def families_of(spark: SparkSession, table_dir: str) -> DataFrame:
     """The declared families of a table (its settings)."""
     return spark.read.parquet(f"{table_dir}/families")
@@ -77,20 +83,18 @@ def read_cells_table(spark: SparkSession, table_dir: str, extra: tuple[str, ...]
     return df.select(*[c for c in ["cell_id", *CELL_COLUMNS, *extra] if c in df.columns])
 
 
-def write_key_ranges(
-    cells: DataFrame, path: str, range_col: str = "range_id", num_partitions: int | None = None
-) -> None:
+def write_key_ranges(cells: DataFrame, path: str, stored: DataFrame, range_col: str = "range_id") -> None:
     """Store cells as one folder per key range, each file sorted by row key.
 
     A range partitioning on ``(range, row_key, family, qualifier)`` spreads a
     large range over several tasks, and even a single very wide row over
     several files, while keeping the files of a range non-overlapping and
-    sorted.
+    sorted. The number of tasks follows the number of rows in ``stored``, the
+    table that ``cells`` come from, which is cheap to count.
     """
-    n = num_partitions or cells.sparkSession.sparkContext.defaultParallelism
     keys = [range_col, "row_key", "family", "qualifier"]
     (
-        cells.repartitionByRange(n, *keys)
+        cells.repartitionByRange(task_count(stored), *keys)
         .sortWithinPartitions(*keys)
         .write.mode("errorifexists")
         .partitionBy(range_col)
