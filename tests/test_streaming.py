@@ -7,14 +7,16 @@ put lines below are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from widecol.operators import tokens as tok
 from widecol.operators.mutations import bulk_increment, bulk_put
 from widecol.sources.lines import parse_cell_lines
-from widecol.streaming import jobs
+from widecol.streaming import jobs, sinks
 from widecol.streaming.sinks import file_stream
 
 ONCE = {"availableNow": True}
@@ -145,3 +147,26 @@ def test_default_trigger_is_one_second(trigger):
     from widecol.streaming.sinks import DEFAULT_TRIGGER
 
     assert DEFAULT_TRIGGER == {"processingTime": "1 second"}
+
+
+def test_folders_of_finished_batches_stay_few(spark, scratch_dir, monkeypatch):
+    """Each batch is written twice, as after a crash before its commit; broken-off batches are not read."""
+    monkeypatch.setattr(sinks, "FAN", 3)
+    folder = f"{scratch_dir}/rows"
+    assert sinks.read_batches(spark, folder, "n bigint").count() == 0
+    for batch in range(29):
+        rows = spark.range(batch * 10, batch * 10 + batch % 3).withColumnRenamed("id", "n")
+        for _ in range(2):
+            sinks.write_batch(rows, folder, batch)
+        if batch in (1, 7, 8, 9, 17, 26, 28):
+            got = sorted(tuple(r) for r in sinks.read_batches(spark, folder, "n bigint").collect())
+            assert got == [(b * 10 + i, b) for b in range(batch + 1) for i in range(b % 3)]
+    assert len(glob.glob(f"{folder}/level=*/slot=*")) <= 3 * 3 + 1
+    spark.range(5).withColumnRenamed("id", "n").withColumn("batch_id", F.lit(29)).write.parquet(f"{folder}/level=0/slot=2", mode="overwrite")
+    assert sinks.read_batches(spark, folder, "n bigint").where("batch_id = 29").count() == 0
+
+
+def test_a_table_is_written_once(spark, scratch_dir):
+    for rows in (3, 5):
+        sinks.write_once(spark.range(rows), f"{scratch_dir}/once")
+    assert spark.read.parquet(f"{scratch_dir}/once").count() == 3

@@ -21,7 +21,15 @@ from widecol.plans.customers import customer_cells, in_band, parse_customer_log,
 from widecol.sources.cells import CELL_COLUMNS
 from widecol.sources.lines import parse_cell_lines
 from widecol.sources.tables import create_table
-from widecol.streaming.sinks import foreach_batch, is_written, latest_by_key, read_batches, start, write_batch
+from widecol.streaming.sinks import (
+    foreach_batch,
+    latest_by_key,
+    read_batches,
+    start,
+    write_batch,
+    write_once,
+    write_text_batch,
+)
 
 PUT_SCHEMA = "line_id bigint, arrived_at timestamp, source_file string, value string"
 DELTA_SCHEMA = (
@@ -90,9 +98,7 @@ def start_counter_increment(
     base_dir = f"{out_dir}/stored_counters"
     # The stored counters are resolved once per query (kept across restarts),
     # so a micro-batch reads one compact row per counter instead of the table.
-    # A write that was broken off is done again.
-    if not is_written(spark, base_dir):
-        newest_cells(normalize_qualifier(stored)).write.mode("overwrite").parquet(base_dir)
+    write_once(newest_cells(normalize_qualifier(stored)), base_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         base = spark.read.parquet(base_dir)
@@ -132,7 +138,7 @@ def start_bad_log_lines(logs: DataFrame, out_dir: str, trigger: dict | None = No
     bad = tok.bad_log_lines(logs)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("value"), f"{out_dir}/text", batch_id, fmt="text")
+        write_text_batch(batch.select("value"), f"{out_dir}/text", batch_id)
         write_batch(batch, f"{out_dir}/rows", batch_id)
 
     return start(foreach_batch(bad, handle), f"{out_dir}/checkpoint", trigger)
@@ -184,8 +190,8 @@ def read_log_level_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_price_band(lines: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Parse customer log lines as they arrive; upsert in-band records as cells keyed by id.
 
-    Cells go to the ``customer`` table under ``tables/customer`` (one
-    folder per micro-batch), rejected lines to ``quarantine/``.
+    Cells go to the ``customer`` table under ``tables/customer``, rejected
+    lines to ``quarantine/``.
     """
     spark = lines.sparkSession
     table_dir = create_table(spark, f"{out_dir}/tables/customer", "customer", ["column1", "column2", "column3", "column4"])

@@ -1,10 +1,16 @@
-"""Exactly-once outputs for micro-batch streams.
-
-Each micro-batch is written under ``<folder>/batch_id=<n>`` with overwrite.
-After a crash Spark replays the last uncommitted batch with the same id and
-the same input offsets, so the replay replaces any partial output instead of
-adding to it. Progress (source offsets and operator state) lives in the
-query's checkpoint folder.
+"""Exactly-once outputs for micro-batch streams, in a number of folders that stays small.
+
+Each micro-batch overwrites a folder of its own. After a crash Spark replays the
+last uncommitted batch with the same id and the same input offsets, so the
+replay replaces any partial output instead of adding to it. Progress (source
+offsets and operator state) lives in the query's checkpoint folder.
+
+The folders are slots that are used in turn, like the digits of a counter. Level
+0 has a slot for each of ``FAN`` batches. When all of them are full, their rows
+are merged into one slot of level 1, and so on. The next batches then overwrite
+the slots of level 0. Which slots are in use follows from the id of the last
+finished batch, which is stored beside the folder. A row is thus written once
+for each level, and a million batches take no more than 60 folders.
 """
 
 from __future__ import annotations
@@ -16,20 +22,40 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from widecol.session import task_count
+
 DEFAULT_TRIGGER = {"processingTime": "1 second"}
 
 
-def batch_path(folder: str, batch_id: int) -> str:
-    """The folder holding one micro-batch's output."""
-    return f"{folder}/batch_id={batch_id}"
+#: Batches, or merged slots, that are merged into one of the next level.
+FAN = 10
+
+
+def _slot(folder: str, level: int, number: int) -> str:
+    return f"{folder}/level={level}/slot={number % FAN}"
+
 
+def _finished(folder: str, batch_id: int) -> str:
+    """Where the id of a finished batch is kept. Two places in turn: one is whole while the other is written."""
+    return f"{folder}_finished/slot={batch_id % 2}"
 
-def write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet", partition_by: tuple = ()) -> None:
-    """Write one micro-batch's rows idempotently (overwrite of its own batch folder)."""
-    w = df.write.mode("overwrite").format(fmt)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.save(batch_path(folder, batch_id))
+
+def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write the rows of one micro-batch; doing so again changes nothing. Batches must come in order."""
+    spark = df.sparkSession
+    rows = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    rows.write.mode("overwrite").parquet(_slot(folder, 0, batch_id))
+    level, done = 0, batch_id + 1
+    while done % FAN == 0:
+        full = spark.read.schema(rows.schema).parquet(*[_slot(folder, level, i) for i in range(FAN)])
+        level, done = level + 1, done // FAN
+        full.coalesce(task_count(full)).write.mode("overwrite").parquet(_slot(folder, level, done - 1))
+    spark.range(batch_id, batch_id + 1, 1, 1).write.mode("overwrite").parquet(_finished(folder, batch_id))
+
+
+def write_text_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write one micro-batch's lines to a text folder of its own, for readers that take the whole folder as text."""
+    df.write.mode("overwrite").text(f"{folder}/batch_id={batch_id}")
 
 
 def start(
@@ -58,24 +84,32 @@ def foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     return stream.writeStream.outputMode(output_mode).foreachBatch(run)
 
 
-def read_batches(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
-    """All rows written by ``write_batch`` under ``folder``, with their ``batch_id``."""
-    reader = spark.read.option("basePath", folder)
-    if schema:
-        reader = reader.schema(f"{schema}, batch_id bigint")
+def _read_if_present(spark: SparkSession, schema: str, path: str) -> DataFrame:
     try:
-        return reader.parquet(f"{folder}/batch_id=*")
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
-        if not schema or error.getCondition() != "PATH_NOT_FOUND":
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        # No micro-batch has completed yet: the result is empty.
-        return spark.createDataFrame([], f"{schema}, batch_id bigint")
-
-
-def is_written(spark: SparkSession, folder: str) -> bool:
-    """Whether a batch write to ``folder`` has been completed."""
-    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+        return spark.createDataFrame([], schema)
+
+
+def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """All rows of finished batches that ``write_batch`` wrote to ``folder``, with their ``batch_id``."""
+    schema = f"{schema}, batch_id bigint"
+    last = _read_if_present(spark, "id bigint", f"{folder}_finished/slot=*").agg(F.max("id")).first()[0]
+    done, level, slots = 0 if last is None else last + 1, 0, []
+    while done:
+        slots += [_slot(folder, level, i) for i in range(done % FAN)]
+        level, done = level + 1, done // FAN
+    return spark.read.schema(schema).parquet(*slots) if slots else spark.createDataFrame([], schema)
+
+
+def write_once(df: DataFrame, folder: str) -> None:
+    """Write ``df`` to ``folder`` unless that has been completed before; a write that was broken off is done again."""
+    spark, mark = df.sparkSession, f"{folder}_finished"
+    if _read_if_present(spark, "id bigint", mark).isEmpty():
+        df.write.mode("overwrite").parquet(folder)
+        spark.range(0, 1, 1, 1).write.mode("overwrite").parquet(mark)
 
 
 def latest_by_key(updates: DataFrame, keys: list[str]) -> DataFrame:
