@@ -160,25 +160,21 @@ def test_old_value_does_not_match(spark):
     assert reads.filter_by_values(newest_cells(t), [("f", "q", b"7")]).count() == 0
 
 
-def test_employee_put_and_column_delete(spark):
+def test_deletes_reach_only_the_named_column_and_family(spark):
+    """Two boats share a family; one loses a column, the other the whole family."""
     t = cells(
         spark,
-        [
-            ("row1", "personal", "name", "raju", 1),
-            ("row1", "personal", "city", "hyderabad", 1),
-            ("row1", "professional", "designation", "manager", 1),
-            ("row1", "professional", "salary", "50000", 1),
-            ("row1", "personal", "city", "Delih", 2),
-        ],
+        [(boat, fam, q, f"{boat}-{fam}-{q}", 5) for boat in ("kestrel", "tern") for fam in ("hull", "log") for q in ("length", "paint")],
     )
-    limits = spark.createDataFrame([("t", "personal", 1), ("t", "professional", 1)], "table_name string, family string, max_versions int")
+    limits = spark.createDataFrame([], "table_name string, family string, max_versions int")
     req = spark.createDataFrame(
-        [(1, "t", bytearray(b"row1"), "professional", "salary")],
+        [(7, "t", bytearray(b"kestrel"), "hull", "paint"), (8, "t", bytearray(b"tern"), "log", None), (8, "t", bytearray(b"tern"), "log", None)],
         "request_id bigint, table_name string, row_key binary, family string, qualifier string",
     )
-    state = mutations.delete_cells(t, req, limits, 1).where(F.col("version_rank") == 1)
-    assert as_dict(state) == {
-        "row1": {("personal", "name"): "raju", ("personal", "city"): "Delih", ("professional", "designation"): "manager"}
+    left = as_dict(mutations.delete_cells(t, req, limits, 1))
+    assert {row: set(columns) for row, columns in left.items()} == {
+        "kestrel": {("hull", "length"), ("log", "length"), ("log", "paint")},
+        "tern": {("hull", "length"), ("hull", "paint")},
     }
 
 
@@ -201,14 +197,20 @@ def test_versions_tie_break_and_collapse(spark):
     assert ranked == [(1, b"b"), (2, b"d")]
 
 
-def test_missing_key_and_unsigned_ranges(spark):
-    t = cells(spark, [("112233bbbcccc", "column1", None, "aaa", 1)])
-    assert reads.get_row(t, b"abcdef").count() == 0
-    keys = cells(spark, [("1", "c", "a", "x", 1), ("10", "c", "a", "x", 1), ("2", "c", "a", "x", 1)])
-    got = sorted(bytes(r.row_key) for r in reads.scan_range(keys, b"1", b"2").collect())
-    assert got == [b"1", b"10"]
-    high = spark.createDataFrame([(bytearray(b"\x7f"),), (bytearray(b"\x80"),)], "k binary")
-    assert [bytes(r.k) for r in high.orderBy("k").collect()] == [b"\x7f", b"\x80"]
+@pytest.mark.parametrize(
+    "start, stop, expected",
+    [(b"\x05", b"\x90", [b"\x05", b"\x05\x00", b"\x7f"]), (b"\x7f\x00", None, [b"\x90", b"\xff"]), (None, b"\x05", [b""]), (b"\xff\x01", None, [])],
+)
+def test_ranges_compare_keys_as_unsigned_bytes(spark, start, stop, expected):
+    keys = [b"\xff", b"\x05", b"", b"\x90", b"\x7f", b"\x05\x00"]
+    t = spark.createDataFrame([(bytearray(k),) for k in keys], "row_key binary")
+    assert sorted(bytes(r.row_key) for r in reads.scan_range(t, start, stop).collect()) == expected
+
+
+def test_lookup_of_an_absent_row_is_empty(spark):
+    t = cells(spark, [("plum", "f", "q", "v", 1), ("plum2", "f", "q", "v", 1)])
+    assert reads.get_row(t, b"plu").count() == 0
+    assert set(as_dict(reads.get_row(t, b"plum"))) == {"plum"}
 
 
 def test_multi_get_keeps_request_order_and_misses(spark):
