@@ -9,6 +9,7 @@ with the block, so that a range of ids is decoded without the rest.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import zlib
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from widecol.llm.buffers import SLICE_BYTES
 from widecol.llm.tables import identify
-from widecol.session import output_dir, read_table, ship_package
+from widecol.session import output_dir, read_table, ship_package, stage
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
@@ -30,8 +31,8 @@ END_ID = 2
 BLOCK_IDS = 1 << 20
 #: A pair is replaced if it occurs this often in its block; rounds end when they shorten it by less than 1 in 100.
 MIN_COUNT = 8
-#: Pieces of text whose ids a task remembers.
-KNOWN_PIECES = 200_000
+#: Pieces of text after which a worker forgets those that it has not met for as long.
+KNOWN_PIECES = 250_000
 #: New pieces that are encoded as one text.
 JOINED = 1000
 #: A blank next to other white space, where a text must not be cut.
@@ -52,6 +53,7 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         #: Whether a token begins with a blank, which byte-level vocabularies write as Ġ.
         self.opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
@@ -82,13 +84,22 @@ class Encoder:
         heads = self._encode([pieces[0] for pieces in cut])
         wanted = set().union(*cut)
         if len(self.known) > KNOWN_PIECES:
-            self.known.clear()
-        self._learn(list(wanted.difference(self.known)))
+            self.older, self.known = self.known, {}
+        new = wanted.difference(self.known)
+        met = new.intersection(self.older)
+        self.known.update(zip(met, map(self.older.__getitem__, met)))
+        self._learn(list(new - met))
         end = np.uint32(END_ID).tobytes()
         joined = (head + b"".join(map(self.known.__getitem__, pieces[1:])) + end for head, pieces in zip(heads, cut))
         return [np.frombuffer(ids, np.uint32) for ids in joined]
 
 
+@functools.cache
+def encoder(path: str) -> Encoder:
+    """The encoder of this worker, which later tasks use again."""
+    return Encoder(path)
+
+
 def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Symbols for ``ids``, the rules (two symbols each), and the number of ids behind each rule.
 
@@ -154,15 +165,18 @@ def decode_range(block: dict, start: int, stop: int) -> np.ndarray:
 
 def _blocks(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
     """Encode the documents of one shard, in order, and give them out in compressed blocks."""
-    encode, shard, number = Encoder(tokenizer), TaskContext.get().partitionId(), 0
+    encode, shard, number, before = encoder(tokenizer), TaskContext.get().partitionId(), 0, 0
     docs, ids, total, id_type = [], [], 0, None
 
     def block() -> pa.RecordBatch:
         stream = np.concatenate(ids)
         symbols, rules, sizes = compress(stream)
+        if int(symbols.max()) >= 1 << 24:
+            raise ValueError("a single text needs more symbols than three bytes can tell apart")
         row = {
             "shard": pa.array([shard], pa.int32()),
             "block": pa.array([number], pa.int32()),
+            "before": pa.array([before], pa.int64()),
             "n_ids": pa.array([len(stream)], pa.int64()),
             "base": pa.array([int(stream.max()) + 1], pa.int32()),
             "symbols": pa.array([symbols.view(np.uint8).reshape(-1, 4)[:, :3].tobytes()], pa.binary()),
@@ -187,7 +201,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.Re
                 total += len(own)
                 if total >= BLOCK_IDS:
                     yield block()
-                    docs, ids, total, number = [], [], 0, number + 1
+                    docs, ids, total, number, before = [], [], 0, number + 1, before + total
             first = end
     if docs:
         yield block()
@@ -204,7 +218,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, id_col: str = "doc_
     rows = identify(docs, id_col, text_col)
     kind = rows.schema["_id"].dataType.simpleString()
     schema = (
-        "shard int, block int, n_ids bigint, base int, symbols binary, rules binary, rule_sizes binary, "
+        "shard int, block int, before bigint, n_ids bigint, base int, symbols binary, rules binary, rule_sizes binary, "
         f"sizes array<bigint>, docs array<{kind}>"
     )
     ordered = rows.repartitionByRange("_id").sortWithinPartitions("_id", "_row").select("_id", "_text")
@@ -230,20 +244,19 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id``, ``start`` in the whole corpus, ``n_tokens`` and a checksum of the ids of each document in ``path``."""
+    """``doc_id``, ``start`` in the whole corpus, ``n_tokens`` and a checksum of the ids of each document in ``path``.
+
+    Blocks know their place in their shard, so only one number for each shard
+    has to meet them and they need not be shuffled.
+    """
     ship_package(spark)
     blocks = spark.read.parquet(path)
-    shards = blocks.groupBy("shard").agg(F.sum("n_ids").alias("_own"))
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    shards = shards.select("shard", F.coalesce(F.sum("_own").over(earlier), F.lit(0)).alias("_shard_start"))
-    inside = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        blocks.select("shard", "block", F.coalesce(F.sum("n_ids").over(inside), F.lit(0)).alias("_in_shard"))
-        .join(shards, "shard")
-        .select("shard", "block", (F.col("_shard_start") + F.col("_in_shard")).alias("before"))
-    )
+    shards = blocks.groupBy("shard").agg(F.sum("n_ids").alias("_own"))
+    starts = stage(shards.select("shard", F.coalesce(F.sum("_own").over(earlier), F.lit(0)).alias("_start")), "shard-starts")
+    placed = blocks.join(starts, "shard").withColumn("before", F.col("before") + F.col("_start"))
     kind = blocks.schema["docs"].dataType.elementType.simpleString()
-    return blocks.join(starts, ["shard", "block"]).mapInArrow(
+    return placed.mapInArrow(
         _documents, f"doc_id {kind}, start bigint, n_tokens bigint, ids_crc32 bigint"
     )
 
