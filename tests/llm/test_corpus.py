@@ -122,6 +122,19 @@ def test_near_duplicates(docs, none):
     assert near_duplicates.drop_near_duplicates(none).count() == 0
 
 
+def test_dropping_near_copies_keeps_every_other_text_of_an_id(spark):
+    """Ids repeat and are missing here: with a near copy, with a text of its own, and in rows that are alike."""
+    near, own, last = LONG.replace("w1 ", "other "), prose(90), prose(70)
+    rows = [(1, LONG), (2, near), (2, own), (2, own), (3, LONG), (None, LONG), (None, LONG), (4, ""), (4, ""), (1, last), (5, last)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, _row string")
+    got = near_duplicates.drop_near_duplicates(docs)
+    assert got.columns == docs.columns
+    kept = [(1, LONG), (2, own), (None, LONG), (None, LONG), (4, ""), (4, ""), (1, last)]
+    assert sorted(map(str, ((r["doc_id"], r["text"]) for r in got.collect()))) == sorted(map(str, kept))
+    groups = near_duplicates.near_duplicates(docs.where("doc_id is null or doc_id > 1")).where("doc_id = 3").first()
+    assert groups["component_id"] == 2 and not groups["kept"]
+
+
 def test_large_groups_of_near_copies_match_brute_force(spark):
     """Copies of one text with more and more words changed, around the threshold."""
     first, texts = prose(150).split(), []
