@@ -208,6 +208,22 @@ def test_no_part_of_a_name_stays(spark):
         assert not any(part in text for part in re.findall(r"\w{3,}", name) + ["Donald", "Brien"]), text
 
 
+def test_mentions_of_one_person_stay_together(spark):
+    """The names are made up for the test."""
+    texts = [
+        "Mr Smith met Mr. Smith and Mr John Smith. Smith left, John's hat too. Smithers stayed.",
+        "Dr Baum and Frau Anna Baum know Mrs Smith. Anna smiled.",
+        "Smith without a title",
+    ]
+    got = by_id(surrogates.replace_personal(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key"))
+    first = re.fullmatch(r"Mr (\w+) met Mr\. (\w+) and Mr (\w+o) (\w+)\. (\w+) left, (\w+)'s hat too\. Smithers stayed\.", got[0]["text"])
+    smith, john = first[1], first[3]
+    assert {first[i] for i in (1, 2, 4, 5)} == {smith} and first[6] == john and smith != "Smith" and john != smith
+    second = re.fullmatch(r"Dr (\w+) and Frau (\w+a) (\w+) know Mrs (\w+)\. (\w+) smiled\.", got[1]["text"])
+    assert second[1] == second[3] != "Baum" and second[2] == second[5] and second[4] == smith
+    assert got[2]["text"] == texts[2] and [got[i]["n_replaced"] for i in range(3)] == [5, 4, 0]
+
+
 def test_more_values_than_surrogates_of_their_format(spark):
     """Of one digit, an at sign and one more digit there are only a hundred."""
     rows = [(i, f"{i % 10}@{i // 10 % 10}.{'com' if i < 100 else 'org'}") for i in range(200)]

@@ -1,7 +1,9 @@
 """Replacement of personal data by keyed surrogates of the same kind and format.
 
 The same value gets the same surrogate in every document, so text that refers
-to one person still does. Different values never share a surrogate.
+to one person still does. Different values never share a surrogate. Names are
+replaced word by word: a surname keeps one surrogate under any title, after any
+given name and where it later stands alone.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ DEGREES = ["Dr", "Prof", "Professor", "Professorin", "Doktor", "Doctor", "med",
 ENDINGS = {"latin": ("a", "o"), "greek": ("α", "ος"), "cyrillic": ("а", "ий")}
 
 ADDRESS = "(?:" + "|".join(t for ts in TITLES.values() for t in ts) + r")\.? "
-TITLE_RUN = ADDRESS + "(?:" + ADDRESS + "|(?:" + "|".join(DEGREES) + r")\.? ){0,5}"
+TITLE_RUN = "(?:" + ADDRESS + r"|(?:Dr|Prof|Professor|Professorin|Doktor|Doctor)\.? )(?:" + ADDRESS + "|(?:" + "|".join(DEGREES) + r")\.? ){0,5}"
 #: A word of a name, with inner capitals and apostrophes, or an initial.
 NAME_WORD = (
     r"(?:\p{Lu}(?:\.|(?= \p{Lu}))"
@@ -107,22 +109,49 @@ def _card(value: Column, digest: Column) -> Column:
     return F.concat(draft, F.pmod(-total, F.lit(10)).cast("string"))
 
 
-def _name(value: Column, digest: Column) -> Column:
-    """The titles of ``value`` and another name in its script, with the ending of its gender."""
-    title = F.regexp_extract(value, f"^({TITLE_RUN})", 1)
-    name = F.substring(value, F.length(title) + 1, F.length(value))
-    given = F.regexp_extract(name, r"^.*?\p{Lu}[\p{L}\p{M}]+", 0)
-    rest = F.substring(name, F.length(given) + 1, F.length(name))
-    female = F.arrays_overlap(F.split(F.translate(title, ".", ""), " "), F.array(*map(F.lit, TITLES["f"])))
-    script = F.when(given.rlike(r"\p{IsCyrillic}"), "cyrillic").when(given.rlike(r"\p{IsGreek}"), "greek").otherwise("latin")
+def _name_word(word: Column, digest: Column) -> Column:
+    """Another word in the script and case of ``word`` that does not end like a given name of ``ENDINGS``."""
+    made = _like(word, digest)
+    last = F.translate(F.right(made, F.lit(1)), "aoAOαаАй", "eiEIηеЕи")
+    return F.concat(F.left(made, F.length(made) - 1), last)
+
+
+def _title(value: Column) -> Column:
+    return F.regexp_extract(value, f"^({TITLE_RUN})", 1)
+
+
+def _name_parts(value: Column) -> Column:
+    """The words of a name without its titles, and what stands between them."""
+    name = F.substring(value, F.length(_title(value)) + 1, F.length(value))
+    return F.regexp_extract_all(name, F.lit(r"[\p{L}\p{M}'’]+|[^\p{L}\p{M}'’]+"), F.lit(0))
+
+
+def _ending(value: Column, word: Column) -> Column:
+    """What marks the given name ``word`` as a woman's or a man's, as the form of address in ``value`` tells."""
+    forms = F.split(F.translate(_title(value), ".", ""), " ")
+    script = F.when(word.rlike(r"\p{IsCyrillic}"), "cyrillic").when(word.rlike(r"\p{IsGreek}"), "greek").otherwise("latin")
     ending = F.lit("")
     for name_of, (woman, man) in ENDINGS.items():
-        ending = F.when(script == name_of, F.when(female, woman).otherwise(man)).otherwise(ending)
-    return F.concat(title, _like(given, digest), ending, _like(rest, F.concat(digest, F.lit("rest"))))
+        told = F.when(F.arrays_overlap(forms, F.array(*map(F.lit, TITLES["f"]))), woman)
+        told = told.when(F.arrays_overlap(forms, F.array(*map(F.lit, TITLES["m"]))), man).otherwise("")
+        ending = F.when(script == name_of, told).otherwise(ending)
+    return ending
+
+
+def units(value: Column) -> Column:
+    """What of a detected ``value`` is replaced as one: each word of a name, with its ``ending``, or all of it."""
+    parts = _name_parts(value)
+
+    def unit(part, i):
+        given = (i == 0) & (F.size(parts) > 1) & part.rlike(r"^\p{Lu}[\p{L}'’]")
+        return F.struct(part.alias("value"), F.when(given, _ending(value, part)).otherwise("").alias("ending"))
+
+    words = F.filter(F.transform(parts, unit), lambda u: u["value"].rlike(r"^[\p{L}'’]"))
+    return F.when(kind_of(value) == "name", words).otherwise(F.array(F.struct(value.alias("value"), F.lit("").alias("ending"))))
 
 
 def surrogate(value: Column, key: str, attempt: Column) -> Column:
-    """The surrogate of ``value`` under ``key``; every ``attempt`` gives another one.
+    """The surrogate of ``value``, a name word or another whole value, under ``key``; every ``attempt`` gives another one.
 
     Few surrogates have the format of a very short value. Every eight attempts
     allow one more letter or digit, so there is always a free one.
@@ -137,7 +166,7 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
         .when(kind == "ip", _ip(value, digest, more > 0))
         .when(kind == "card", _card(value, digest))
         .when(kind == "phone", F.concat(F.regexp_extract(value, r"^(\+[0-9]{1,3})?", 0), _like(number, digest)))
-        .otherwise(_name(F.concat(value, F.repeat(F.lit("x"), more)), digest))
+        .otherwise(_name_word(F.concat(value, F.repeat(F.lit("x"), more)), digest))
     )
 
 
@@ -145,16 +174,18 @@ def settle_clashes(values: DataFrame, key: str) -> DataFrame:
     """Attempt numbers, above 0, of the values whose first surrogate is taken.
 
     ``values`` has each detected ``value`` once. A surrogate is taken if another
-    value has it or if it is itself one of the values; the smallest value keeps
+    value has it or if it is itself one of the values, with or without the
+    ending of a given name; the smallest value keeps
     a shared one. Retried values are checked against all others again until
     nothing clashes.
     """
+    endings = "(" + "|".join(e for pair in ENDINGS.values() for e in pair) + ")$"
+    bare = F.array_distinct(F.array("value", F.regexp_replace("value", endings, "")))
+    real = values.select(F.explode(bare).alias("made"), F.lit("").alias("value"))
     current = values.select("value", F.lit(0).alias("attempt"))
     while True:
         made = current.withColumn("made", surrogate(F.col("value"), key, F.col("attempt")))
-        owners = made.select(F.col("made").alias("made"), "value").unionByName(
-            values.select(F.col("value").alias("made"), F.lit("").alias("value"))
-        )
+        owners = made.select("made", "value").unionByName(real)
         shared = owners.groupBy("made").agg(F.min("value").alias("owner"), F.count(F.lit(1)).alias("n")).where("n > 1")
         losers = made.join(shared, "made").where(F.col("value") != F.col("owner")).select(F.col("value").alias("loser"))
         again = stage(losers.distinct(), "surrogate-clashes")
@@ -172,36 +203,51 @@ def replace_personal(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
     """Each document with its personal data replaced: the id, ``n_replaced`` and ``text``.
 
     Detected are e-mail addresses, IPv4 addresses, card and phone numbers, and
-    whole names after a form of address and further titles. A surrogate keeps the kind, the length and
+    whole names after a form of address or a title, and further mentions of their
+    words in the same document. A surrogate keeps the kind, the length and
     punctuation of its value, the script and case of its letters, and the gender
     that the form of address tells. It is drawn by a digest under ``key``, so
     who lacks the key cannot retrace it. A null text becomes empty. One row per
     input row; copies get equal results.
     """
     rows = identify(docs, id_col, text_col)
-    found = F.regexp_extract_all("_text", F.lit(ANY), F.lit(0))
+    found = F.array_distinct(F.regexp_extract_all("_text", F.lit(ANY), F.lit(0)))
     hits = stage(
-        rows.select("_id", "_row", F.explode(F.array_distinct(found)).alias("value")), "personal-values"
+        rows.select("_id", "_row", F.explode(found).alias("found")).select("_id", "_row", F.inline(units(F.col("found")))),
+        "personal-values",
     )
     retried = settle_clashes(hits.select("value").distinct(), key)
-    retries = stage(
-        hits.distinct()
-        .join(retried, "value")
-        .groupBy("_id", "_row")
-        .agg(F.map_from_entries(F.collect_list(F.struct("value", "attempt"))).alias("retries")),
-        "surrogate-retries",
-    )
-    joined = rows.join(retries, same_document(rows, retries), "left").select(
-        rows["_id"], "retries", found.alias("found"), "_text"
+    known = (
+        hits.groupBy("_id", "_row", "value")
+        .agg(F.max("ending").alias("ending"))
+        .join(retried, "value", "left")
+        .where((kind_of(F.col("value")) == "name") | F.col("attempt").isNotNull())
     )
+    entry = F.struct("value", F.struct(F.coalesce("attempt", F.lit(0)).alias("attempt"), "ending"))
+    known = stage(known.groupBy("_id", "_row").agg(F.map_from_entries(F.collect_list(entry)).alias("known")), "known-values")
+    # Words of the document's own names are found without a title too.
+    own = F.filter(F.map_keys("known"), lambda v: v.rlike(r"^\p{Lu}[\p{L}\p{M}'’]+$"))
+    pattern = F.when(
+        F.size(own) > 0, F.concat(F.lit(ANY + r"|(?<![\p{L}\p{M}])(?:"), F.array_join(own, "|"), F.lit(r")(?![\p{L}\p{M}])"))
+    ).otherwise(ANY)
+    joined = rows.join(known, same_document(rows, known), "left").select(rows["_id"], "known", "_text", pattern.alias("pattern"))
+    joined = joined.select("_id", "known", "_text", "pattern", F.regexp_extract_all("_text", F.col("pattern"), F.lit(0)).alias("found"))
     joined = joined.select(
         "_id",
-        "retries",
+        "known",
         "found",
-        F.when(F.size("found") > 0, F.split("_text", ANY, -1)).otherwise(F.array("_text")).alias("pieces"),
+        F.when(F.size("found") > 0, F.split("_text", F.col("pattern"), -1)).otherwise(F.array("_text")).alias("pieces"),
     )
-    attempt = lambda value: F.coalesce(F.element_at("retries", value), F.lit(0))
-    replaced = F.transform("found", lambda value: surrogate(value, key, attempt(value)))
+
+    def replace(value: Column) -> Column:
+        of_value = F.element_at("known", value)
+        return F.concat(surrogate(value, key, F.coalesce(of_value["attempt"], F.lit(0))), F.coalesce(of_value["ending"], F.lit("")))
+
+    def mention(value: Column) -> Column:
+        words = F.transform(_name_parts(value), lambda part: F.when(part.rlike(r"^[\p{L}'’]"), replace(part)).otherwise(part))
+        return F.when(kind_of(value) == "name", F.concat(_title(value), F.array_join(words, ""))).otherwise(replace(value))
+
+    replaced = F.transform("found", mention)
     return joined.select("_id", "pieces", replaced.alias("made")).select(
         F.col("_id").alias(id_col),
         F.size("made").cast("long").alias("n_replaced"),
