@@ -245,6 +245,22 @@ def test_tokens_round_trip(docs, none):
     assert token_files.store_tokens(none).count() == 0
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
+def test_words_are_encoded_once_whatever_follows_them(monkeypatch):
+    encode = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER))
+    encode(["see some word. some, word"])
+    monkeypatch.setattr(encode, "_learn", None)
+    assert len(encode(["see word, some. word"])[0]) == 7
+
+
+def test_texts_are_cut_where_the_tokenizer_splits_them():
+    text = "One word,\nno  two 'tis it's a1 é é\n\nend."
+    data = np.frombuffer(text.encode(), np.uint8)
+    starts = token_files.piece_starts(data, np.array([0, len(data)]))
+    pieces = [data[a:b].tobytes().decode() for a, b in zip(starts, [*starts[1:], len(data)])]
+    assert pieces == ["One", " word", ",", "\n", "no", " ", " two", " 'tis", " it", "'s", " a", "1", " é", " é\n\nend", "."]
+
+
 def test_blocks_decode_from_any_position():
     ids = rng.integers(0, 6, 5000).astype(np.uint32)
     symbols, rules, sizes = token_files.compress(ids)

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import functools
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import partial
@@ -21,30 +20,53 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from widecol.llm.buffers import SLICE_BYTES
+from widecol.llm.buffers import SLICE_BYTES, span_codes
 from widecol.llm.tables import identify
-from widecol.session import output_dir, read_table, ship_package, stage
+from widecol.session import output_dir, read_table, ship_package, shuffles_removed, stage
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 #: Ids after which a block is closed.
 BLOCK_IDS = 1 << 20
 #: A pair is replaced if it occurs this often in its block; rounds end when they shorten it by less than 1 in 100.
-MIN_COUNT = 8
-#: Pieces of text after which a worker forgets those that it has not met for as long.
-KNOWN_PIECES = 250_000
+#: A rule takes 16 bytes and saves 3 wherever it is used, so it pays from the sixth time on.
+MIN_COUNT = 6
+#: Different pieces of text after which a worker forgets all but those of the texts at hand.
+KNOWN_PIECES = 1 << 20
 #: New pieces that are encoded as one text.
-JOINED = 1000
-#: A blank next to other white space, where a text must not be cut.
-UNEVEN = re.compile(r" \s|\s ")
-CUT = re.compile(r"(?<=\S) (?=\S)")
+JOINED = 100
+_bytes = np.arange(256)
+#: Bytes of ASCII letters, ASCII white space, other visible ASCII characters with the letters, and the
+#: first bytes of characters that are certainly no white space.
+LETTER = ((_bytes | 32) >= 97) & ((_bytes | 32) <= 122) & (_bytes < 128)
+SPACE = (_bytes == 32) | ((_bytes >= 9) & (_bytes <= 13))
+VISIBLE = (_bytes > 32) & (_bytes < 127)
+SOLID = VISIBLE | ((_bytes >= 0xC3) & ~np.isin(_bytes, [0xE1, 0xE2, 0xE3]))
+
+
+def piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where texts can be cut so that their pieces, encoded alone, give the tokens of the whole.
+
+    The tokenizer first splits a text into words with the blank before them,
+    numbers, punctuation and white space. Of these places, those are taken that
+    neighbouring bytes prove.
+    """
+    cut = np.zeros(len(data) + 1, dtype=bool)
+    before, here = data[:-1], data[1:]
+    visible, space = VISIBLE[before], SPACE[here]
+    cut[1:-1] = (LETTER[before] & ~LETTER[here] & (here < 128)) | (visible & space)
+    solid = SOLID[here]
+    cut[:-2] |= (before == 32) & solid
+    # A single line end between characters that are no white space.
+    cut[2:-1] |= visible[:-1] & (before[1:] == 10) & solid[1:]
+    cut[bounds] = True
+    return np.flatnonzero(cut[:-1])
 
 
 class Encoder:
-    """Encodes texts as the tokenizer does, but each different word once.
+    """Encodes texts as the tokenizer does, but each different piece of them once.
 
-    The tokenizer never joins a character with a blank that follows it, so a
-    text can be cut before every single blank and its pieces encoded alone.
+    Pieces are known by a 64-bit code; their ids lie one after the other in one array.
     """
 
     def __init__(self, path: str):
@@ -52,46 +74,93 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         #: Whether a token begins with a blank, which byte-level vocabularies write as Ġ.
         self.opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.opens[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.codes, self.starts, self.sizes = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.ids = np.empty(0, np.uint32)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype=np.uint32).tobytes() for x in found]
+        return [np.array(x.ids, dtype=np.uint32) for x in found]
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Remember the ids of each of ``pieces`` after a blank.
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``pieces`` in a row, and how many each has.
 
-        Pieces without blanks of their own are joined, encoded together and told
-        apart by the tokens that begin with a blank.
+        Pieces with a blank only at their start are joined, encoded together and
+        told apart by the tokens that begin with a blank.
         """
-        plain = [p for p in pieces if p and " " not in p and not p[-1].isspace()]
-        groups = [plain[at : at + JOINED] for at in range(0, len(plain), JOINED)]
-        for group, ids in zip(groups, self._encode([" " + " ".join(group) for group in groups])):
-            starts = 4 * np.flatnonzero(self.opens[np.frombuffer(ids, np.uint32)])
+        plain = np.array([p[0] == " " and p.rfind(" ") == 0 and not p[-1].isspace() for p in pieces], dtype=bool)
+        order, sizes, ids = [], [], []
+        joined = np.flatnonzero(plain)
+        groups = [joined[at : at + JOINED] for at in range(0, len(joined), JOINED)]
+        for group, found in zip(groups, self._encode(["".join([pieces[i] for i in group]) for group in groups])):
+            starts = np.flatnonzero(self.opens[found])
             if len(starts) == len(group):
-                bounds = [*starts.tolist(), len(ids)]
-                self.known.update(zip(group, (ids[a:b] for a, b in zip(bounds, bounds[1:]))))
-        rest = [p for p in pieces if p not in self.known]
-        self.known.update(zip(rest, self._encode([" " + p for p in rest])))
+                order.append(group)
+                sizes.append(np.diff(starts, append=len(found)))
+                ids.append(found)
+            else:
+                plain[group] = False
+        alone = np.flatnonzero(~plain)
+        found = self._encode([pieces[i] for i in alone])
+        order, sizes = np.concatenate([*order, alone]), np.concatenate([*sizes, [len(x) for x in found]]).astype(np.int64)
+        starts = np.cumsum(sizes) - sizes
+        back = np.argsort(order)
+        return _gather(np.concatenate([*ids, *found]), starts[back], sizes[back]), sizes[back]
+
+    def _learn(self, codes: np.ndarray, pieces: list[str]) -> None:
+        """Remember the ids of new ``pieces``, whose ``codes`` ascend."""
+        ids, sizes = self._encode_pieces(pieces)
+        at = np.searchsorted(self.codes, codes)
+        self.codes = np.insert(self.codes, at, codes)
+        self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, at, sizes)
+        self.ids = np.concatenate([self.ids, ids])
+
+    def _known(self, codes: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.codes, codes)
+        return (at < len(self.codes)) & (self.codes[np.minimum(at, len(self.codes) - 1)] == codes) if len(self.codes) else at < 0
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        cut = [CUT.split(t) if UNEVEN.search(t) else t.split(" ") for t in texts]
-        heads = self._encode([pieces[0] for pieces in cut])
-        wanted = set().union(*cut)
-        if len(self.known) > KNOWN_PIECES:
-            self.older, self.known = self.known, {}
-        new = wanted.difference(self.known)
-        met = new.intersection(self.older)
-        self.known.update(zip(met, map(self.older.__getitem__, met)))
-        self._learn(list(new - met))
-        end = np.uint32(END_ID).tobytes()
-        joined = (head + b"".join(map(self.known.__getitem__, pieces[1:])) + end for head, pieces in zip(heads, cut))
-        return [np.frombuffer(ids, np.uint32) for ids in joined]
+        # Added tokens are found before a text is split, so texts that hold one are encoded whole.
+        whole = [i for i, text in enumerate(texts) if any(token in text for token in self.added)]
+        encoded = [text.encode() for text in texts]
+        for i in whole:
+            encoded[i] = b""
+        text = b"".join(encoded)
+        bounds = np.cumsum([0, *map(len, encoded)])
+        data = np.frombuffer(text, np.uint8)
+        counts, ids = np.zeros(len(texts), dtype=np.int64), np.empty(0, np.uint32)
+        if len(data):
+            starts = piece_starts(data, bounds)
+            ends = np.append(starts[1:], len(data))
+            kinds, first, which = np.unique(span_codes(data, starts, ends), return_index=True, return_inverse=True)
+            if len(self.codes) > KNOWN_PIECES:
+                self._forget()
+            new = np.flatnonzero(~self._known(kinds))
+            if len(new):
+                places = zip(starts[first[new]].tolist(), ends[first[new]].tolist())
+                self._learn(kinds[new], [text[a:b].decode() for a, b in places])
+            at = np.searchsorted(self.codes, kinds)[which]
+            sizes = self.sizes[at]
+            ids = _gather(self.ids, self.starts[at], sizes)
+            counts = np.diff(np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(starts, bounds)])
+        stops = np.cumsum(counts)
+        parts = np.split(np.insert(ids, stops, END_ID), (stops + np.arange(1, len(texts) + 1))[:-1])
+        for i, own in zip(whole, self._encode([texts[i] for i in whole])):
+            parts[i] = np.append(own, np.uint32(END_ID))
+        return parts
+
+
+def _gather(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The stretches of ``ids`` from each of ``starts``, in a row."""
+    return ids[np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())]
 
 
 @functools.cache
@@ -222,7 +291,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, id_col: str = "doc_
         f"sizes array<bigint>, docs array<{kind}>"
     )
     ordered = rows.repartitionByRange("_id").sortWithinPartitions("_id", "_row").select("_id", "_text")
-    ordered.mapInArrow(partial(_blocks, tokenizer=tokenizer), schema).write.parquet(path)
+    with shuffles_removed(docs.sparkSession):
+        ordered.mapInArrow(partial(_blocks, tokenizer=tokenizer), schema).write.parquet(path)
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
