@@ -271,6 +271,33 @@ def test_blocks_decode_from_any_position():
         assert (token_files.decode_range(block, at, at + 10) == ids[at : at + 10]).all()
 
 
+def packed_block(ids):
+    symbols, rules, sizes = token_files.compress(ids)
+    block = {"symbols": symbols.view(np.uint8).reshape(-1, 4)[:, :3].tobytes(), "rules": rules.tobytes()}
+    return block | {"rule_sizes": sizes.tobytes(), "base": int(ids.max()) + 1, "n_ids": len(ids)}
+
+
+def test_whole_blocks_open_each_rule_once(monkeypatch):
+    ids = (np.arange(20000) ** 2 % 97 % 13).astype(np.uint32)
+    block, opened, expand = packed_block(ids), [], token_files.expand
+    monkeypatch.setattr(token_files, "expand", lambda symbols, *rest: opened.append(symbols.tolist()) or expand(symbols, *rest))
+    assert (token_files.decode_range(block, 0, len(ids)) == ids).all()
+    assert opened == [list(range(13, 13 + len(block["rules"]) // 8))]
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
+def test_pieces_and_pairs_that_share_a_slot_stay_apart(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER)
+    texts = ["some words, and some more words", "more words", "and some, more"]
+    plain = [x.tolist() for x in token_files.Encoder(path)(texts)]
+    monkeypatch.setattr(token_files, "PIECE_BITS", 1)
+    monkeypatch.setattr(token_files, "PAIR_BITS", 1)
+    encode = token_files.Encoder(path)
+    assert [x.tolist() for x in encode(texts)] == [x.tolist() for x in encode(texts)] == plain
+    ids = (np.arange(20000) ** 2 % 97 % 13).astype(np.uint32)
+    assert (token_files.decode_range(packed_block(ids), 0, len(ids)) == ids).all()
+
+
 def test_language_model_beats_word_counts_on_unseen_text(spark, none, docs):
     rows = [(i, " ".join(["a b c d"] * 40)) for i in range(300)]
     got = language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string"))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from widecol.llm.buffers import SLICE_BYTES, span_codes
+from widecol.llm.buffers import BASE, SLICE_BYTES, span_codes
 from widecol.llm.tables import identify
 from widecol.session import output_dir, read_table, ship_package, shuffles_removed, stage
 
@@ -35,6 +35,9 @@ MIN_COUNT = 6
 KNOWN_PIECES = 1 << 20
 #: New pieces that are encoded as one text.
 JOINED = 100
+#: Bits of the slots by which known pieces of text are found, and pairs in a block.
+PIECE_BITS = 23
+PAIR_BITS = 19
 _bytes = np.arange(256)
 #: Bytes of ASCII letters, ASCII white space, other visible ASCII characters with the letters, and the
 #: first bytes of characters that are certainly no white space.
@@ -42,6 +45,10 @@ LETTER = ((_bytes | 32) >= 97) & ((_bytes | 32) <= 122) & (_bytes < 128)
 SPACE = (_bytes == 32) | ((_bytes >= 9) & (_bytes <= 13))
 VISIBLE = (_bytes > 32) & (_bytes < 127)
 SOLID = VISIBLE | ((_bytes >= 0xC3) & ~np.isin(_bytes, [0xE1, 0xE2, 0xE3]))
+#: What a byte is to the next one and to the one before it. A bit that both have says that a letter ends (1),
+#: that white space follows a visible character (2), or that a blank (4) or a line end (8) stands before a character.
+BEFORE = (LETTER * 1 + VISIBLE * 2 + (_bytes == 32) * 4 + (_bytes == 10) * 8).astype(np.uint8)
+AFTER = ((~LETTER & (_bytes < 128)) * 1 + SPACE * 2 + SOLID * 12).astype(np.uint8)
 
 
 def piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -52,13 +59,12 @@ def piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     neighbouring bytes prove.
     """
     cut = np.zeros(len(data) + 1, dtype=bool)
-    before, here = data[:-1], data[1:]
-    visible, space = VISIBLE[before], SPACE[here]
-    cut[1:-1] = (LETTER[before] & ~LETTER[here] & (here < 128)) | (visible & space)
-    solid = SOLID[here]
-    cut[:-2] |= (before == 32) & solid
+    before = BEFORE[data[:-1]]
+    met = before & AFTER[data[1:]]
+    cut[1:-1] = met & 3
+    cut[:-2] |= (met & 4) > 0
     # A single line end between characters that are no white space.
-    cut[2:-1] |= visible[:-1] & (before[1:] == 10) & solid[1:]
+    cut[2:-1] |= ((before[:-1] & 2) > 0) & (met[1:] >= 8)
     cut[bounds] = True
     return np.flatnonzero(cut[:-1])
 
@@ -67,6 +73,8 @@ class Encoder:
     """Encodes texts as the tokenizer does, but each different piece of them once.
 
     Pieces are known by a 64-bit code; their ids lie one after the other in one array.
+    The first bits of a code are the slot that tells where it is kept. Of codes with
+    one slot the latest is known, and the others are encoded again when they return.
     """
 
     def __init__(self, path: str):
@@ -82,7 +90,9 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.codes, self.starts, self.sizes = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        # The first place stands for empty slots.
+        self.codes, self.starts, self.sizes = np.zeros(1, np.uint64), np.zeros(1, np.int64), np.zeros(1, np.int64)
+        self.places = np.zeros(1 << PIECE_BITS, dtype=np.int32)
         self.ids = np.empty(0, np.uint32)
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -115,18 +125,14 @@ class Encoder:
         return _gather(np.concatenate([*ids, *found]), starts[back], sizes[back]), sizes[back]
 
     def _learn(self, codes: np.ndarray, pieces: list[str]) -> None:
-        """Remember the ids of new ``pieces``, whose ``codes`` ascend."""
+        """Remember the ids of new ``pieces`` with these ``codes``, behind all others."""
         ids, sizes = self._encode_pieces(pieces)
-        at = np.searchsorted(self.codes, codes)
-        self.codes = np.insert(self.codes, at, codes)
-        self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(sizes) - sizes)
-        self.sizes = np.insert(self.sizes, at, sizes)
+        self.places[slots(codes, PIECE_BITS)] = len(self.codes) + np.arange(len(codes))
+        self.codes = np.concatenate([self.codes, codes])
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
+        self.sizes = np.concatenate([self.sizes, sizes])
         self.ids = np.concatenate([self.ids, ids])
 
-    def _known(self, codes: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.codes, codes)
-        return (at < len(self.codes)) & (self.codes[np.minimum(at, len(self.codes) - 1)] == codes) if len(self.codes) else at < 0
-
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         # Added tokens are found before a text is split, so texts that hold one are encoded whole.
         whole = [i for i, text in enumerate(texts) if any(token in text for token in self.added)]
@@ -140,14 +146,16 @@ class Encoder:
         if len(data):
             starts = piece_starts(data, bounds)
             ends = np.append(starts[1:], len(data))
-            kinds, first, which = np.unique(span_codes(data, starts, ends), return_index=True, return_inverse=True)
+            codes = span_codes(data, starts, ends)
             if len(self.codes) > KNOWN_PIECES:
                 self._forget()
-            new = np.flatnonzero(~self._known(kinds))
+            at = self.places[slots(codes, PIECE_BITS)]
+            new = np.flatnonzero(self.codes[at] != codes)
             if len(new):
-                places = zip(starts[first[new]].tolist(), ends[first[new]].tolist())
-                self._learn(kinds[new], [text[a:b].decode() for a, b in places])
-            at = np.searchsorted(self.codes, kinds)[which]
+                kinds, first, which = np.unique(codes[new], return_index=True, return_inverse=True)
+                at[new] = len(self.codes) + which
+                places = zip(starts[new[first]].tolist(), ends[new[first]].tolist())
+                self._learn(kinds, [text[a:b].decode() for a, b in places])
             sizes = self.sizes[at]
             ids = _gather(self.ids, self.starts[at], sizes)
             counts = np.diff(np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(starts, bounds)])
@@ -158,6 +166,11 @@ class Encoder:
         return parts
 
 
+def slots(codes: np.ndarray, bits: int) -> np.ndarray:
+    """The first ``bits`` of each of ``codes``."""
+    return codes >> np.uint64(64 - bits)
+
+
 def _gather(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The stretches of ``ids`` from each of ``starts``, in a row."""
     return ids[np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())]
@@ -178,19 +191,24 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     base = int(ids.max()) + 1 if len(ids) else 0
     rules = np.empty((0, 2), dtype=np.uint32)
     sizes = np.ones(base, dtype=np.int64)
+    places = np.zeros(1 << PAIR_BITS, dtype=np.int32)
     while len(symbols) > 1:
         pairs = (symbols[:-1] << np.uint64(32)) | symbols[1:]
         kinds, counts = np.unique(pairs, return_counts=True)
         kinds = kinds[counts >= MIN_COUNT]
         if not len(kinds):
             break
-        which = np.minimum(np.searchsorted(kinds, pairs), len(kinds) - 1)
-        at = np.flatnonzero(kinds[which] == pairs)
+        # Of pairs with one slot the last is replaced now, the others in a later round.
+        places[slots(kinds * np.uint64(BASE), PAIR_BITS)] = np.arange(len(kinds))
+        which = places[slots(pairs * np.uint64(BASE), PAIR_BITS)]
+        at = np.flatnonzero(kinds[np.minimum(which, len(kinds) - 1)] == pairs)
         # Of pairs that overlap, every other one is replaced.
         opening = np.concatenate([[True], np.diff(at) > 1])
         run = np.maximum.accumulate(np.where(opening, np.arange(len(at)), 0))
         at = at[(np.arange(len(at)) - run) % 2 == 0]
-        used, number = np.unique(which[at], return_inverse=True)
+        which = which[at]
+        used = np.bincount(which, minlength=len(kinds)) > 0
+        number = (np.cumsum(used) - 1)[which]
         new = np.stack([kinds[used] >> np.uint64(32), kinds[used] & np.uint64(0xFFFFFFFF)], axis=1)
         before = len(symbols)
         symbols[at] = len(sizes) + number.astype(np.uint64)
@@ -229,7 +247,12 @@ def decode_range(block: dict, start: int, stop: int) -> np.ndarray:
         first, last = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
         skipped = int(ends[first - 1]) if first else 0
         return expand(symbols[first:last], rules, base)[start - skipped : stop - skipped]
-    return expand(symbols, rules, base)
+    # Each rule is opened once, and its ids are copied to wherever it stands.
+    sizes = np.frombuffer(block["rule_sizes"], np.int64)
+    opened = expand(np.arange(base, base + len(rules), dtype=np.uint32), rules, base)
+    ids = np.concatenate([np.arange(base, dtype=np.uint32), opened])
+    sizes = np.concatenate([np.ones(base, dtype=np.int64), sizes])
+    return _gather(ids, (np.cumsum(sizes) - sizes)[symbols], sizes[symbols])
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
