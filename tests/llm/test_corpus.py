@@ -71,6 +71,25 @@ def test_repeats_match_brute_force(docs, none):
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_repeats_of_crowded_anchors_match_brute_force(spark, monkeypatch):
+    """One passage in many different texts, some of which go on alike for a while; letters are made up for the test."""
+    draw = np.random.default_rng(5)
+    letters = lambda n: "".join(map(chr, draw.integers(97, 123, n)))
+    common, before, after = letters(420), letters(90), letters(130)
+    texts = [letters(150) + before[i % 91 :] + common + after[: i * 7 % 131] + letters(150) for i in range(60)]
+    texts += ["ab" * 300, texts[0][50:], common[:230]]
+    seen = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
+    planned, stage = {}, repeats.stage
+    monkeypatch.setattr(repeats, "CROWD", 3)
+    monkeypatch.setattr(repeats, "stage", lambda df, name: planned.update({name: df._jdf.queryExecution().toString()}) or stage(df, name))
+    got = by_id(repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    for i, t in enumerate(texts):
+        gone = {j + k for j in range(len(t) - 199) if seen[t[j : j + 200]] > 1 for k in range(200)}
+        assert bytes(got[i]["kept"]).decode() == "".join(c for j, c in enumerate(t) if j not in gone)
+    # All texts are searched for anchors once.
+    assert [name for name, plan in planned.items() if "_anchor_rows" in plan] == ["passage-runs"]
+
+
 def test_common_lines(spark, none):
     shared = "This line is long enough to count as one that many share."
     rows = [(i, f"{i}\n {shared.upper()}\n") for i in range(5)] + [(9, None)]

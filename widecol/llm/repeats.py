@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from widecol.llm.buffers import mix, text_slices
 from widecol.llm.tables import identify, same_document
-from widecol.session import read_table, ship_package, stage
+from widecol.session import read_table, ship_package, short_lived_stages, stage
 
 #: Bytes of a passage that counts as repeated, and of the buckets that choose its anchor.
 PASSAGE = 200
@@ -27,6 +27,9 @@ GRAM = 40
 SLICE = 1 << 19
 #: Different contexts of an anchor bucket up to which they are compared side by side in one task.
 CROWD = 200
+#: Neighbouring passages that are counted as one where an anchor is crowded, and the bytes that they have in common.
+WIDTH = 16
+CORE = PASSAGE - WIDTH + 1
 #: Bits for a position within a slice; longer texts are worked on in overlapping parts.
 PLACE_BITS = 24
 PART = 1 << 23
@@ -176,15 +179,66 @@ def _compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield compare(rest)
 
 
-def _passage_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _part_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the passages of each context into parts by their distance from the anchor.
+
+    Equal passages are equally far from their anchors, so they lie in parts with the same ``core``, the bytes that
+    all passages of a part share.
+    """
     for batch in batches:
-        row, offset, passage = _passages(batch.column("context"))
-        own = pa.array(row)
-        at = (batch.column("start").to_numpy()[row] + offset).astype(np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("_id").take(own), batch.column("_row").take(own), pa.array(at), pa.array(passage.view(np.int64))],
-            ["_id", "_row", "start", "passage"],
-        )
+        anchor = batch.column("gram").to_numpy().view(np.uint64)
+        for first, end, data, bounds in text_slices(batch.column("context"), SLICE):
+            gram, passage = passage_buckets(data)
+            wanted = np.repeat(anchor[first:end], np.diff(bounds))[: len(gram)]
+            places = np.flatnonzero(gram == wanted)
+            places = places[np.searchsorted(places, bounds[:-1])]
+            n = np.diff(bounds) - PASSAGE + 1
+            row = np.repeat(np.arange(len(n)), n)
+            at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - bounds[:-1], n)
+            part = (places[row] - at) // WIDTH
+            heads = np.flatnonzero(np.concatenate([[True], (np.diff(row) != 0) | (np.diff(part) != 0)]))
+            stops = np.append(heads[1:], len(row))
+            own, start, last = row[heads], at[heads], at[stops - 1]
+            begin = places[own] - part[heads] * WIDTH
+            core = gram[begin]
+            for step in (*range(GRAM, CORE - GRAM, GRAM), CORE - GRAM):
+                core = refine(core, gram[begin + step], 0)
+            run = mix(refine(passage[start], passage[last], 0) + (last - start).astype(np.uint64))
+            rows = pa.array(own + first)
+            shift = batch.column("start").to_numpy()[own + first] - bounds[own]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *[batch.column(c).take(rows) for c in ("_id", "_row", "single")],
+                    pa.array((start + shift).astype(np.int32)),
+                    pa.array((last + shift).astype(np.int32)),
+                    pa.array(core.view(np.int64)),
+                    pa.array(run.view(np.int64)),
+                    pa.ListArray.from_arrays(pa.array(np.append(heads, len(row)).astype(np.int32)), pa.array(passage[at].view(np.int64))),
+                ],
+                ["_id", "_row", "single", "start", "end", "core", "run", "passages"],
+            )
+
+
+def count_crowded(contexts: DataFrame) -> DataFrame:
+    """Repeated passages in the ``contexts`` of crowded anchors, counted over the cluster.
+
+    Passages are counted in parts of up to ``WIDTH`` neighbours. Only where equal cores stand in different parts, as
+    at the edges of a repeat, are they counted one by one.
+    """
+    kind = contexts.schema["_id"].dataType.simpleString()
+    schema = f"_id {kind}, _row bigint, single boolean, start int, end int, core bigint, run bigint, passages array<bigint>"
+    parts = stage(contexts.mapInArrow(_part_rows, schema), "passage-parts")
+    one = F.first(F.struct("_id", "_row", "start", "single", "passages")).alias("one")
+    kinds = stage(parts.groupBy("core", "run").agg(F.count(F.lit(1)).alias("n"), one), "part-kinds")
+    whole = parts.where("single").join(kinds.where("n > 1"), ["core", "run"], "left_semi").select("_id", "_row", "start", "end")
+    mixed = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
+    passages = kinds.join(mixed, "core", "left_semi").select(
+        "one._id", "one._row", "one.start", (F.col("one.single") & (F.col("n") == 1)).alias("open"), F.posexplode("one.passages").alias("at", "passage")
+    )
+    twice = passages.groupBy("passage").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    at = F.col("start") + F.col("at")
+    edges = passages.where("open").join(twice, "passage", "left_semi").select("_id", "_row", at.alias("start"), at.alias("end"))
+    return whole.unionByName(edges)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,39 +274,41 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     twice are repeats as a whole; runs that are alone with their anchor are done.
     Only the edges of repeats are left, where equal anchors stand in different
     contexts. These are compared passage by passage: anchors with few contexts
-    within a task, crowded ones by counting passages over the cluster.
+    within a task, crowded ones by counting over the cluster.
     """
     ship_package(docs.sparkSession)
     rows = identify(docs, id_col, text_col)
     kind = rows.schema["_id"].dataType.simpleString()
     place = f"_id {kind}, _row bigint, start int"
-    found = rows.mapInArrow(_anchor_rows, f"{place}, end int, gram bigint, run bigint")
-    token = F.xxhash64("_id", "_row", "start")
-    runs = found.groupBy("gram", "run").agg(F.count(F.lit(1)).alias("n"), F.min(token).alias("sample"))
-    buckets = runs.groupBy("gram").agg(F.sum("n").alias("all"), F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least"))
-    shared = stage(runs.join(buckets.where(F.col("all") > 1), "gram").drop("all"), "shared-runs")
-    mixed = (F.col("kinds") > 1) & (F.col("least") == 1)
-    lists = (
-        found.join(shared, ["gram", "run"])
-        .where((F.col("n") > 1) | mixed)
-        .select(
-            "_id",
-            "_row",
-            F.struct(
-                "start",
-                "end",
-                "gram",
-                (F.col("n") == 1).alias("single"),
-                (F.col("kinds") > CROWD).alias("crowded"),
-                (mixed & (token == F.col("sample"))).alias("compare"),
-            ).alias("run"),
+    with short_lived_stages(docs.sparkSession) as keep:
+        found = stage(rows.mapInArrow(_anchor_rows, f"{place}, end int, gram bigint, run bigint"), "passage-runs")
+        token = F.xxhash64("_id", "_row", "start")
+        runs = found.groupBy("gram", "run").agg(F.count(F.lit(1)).alias("n"), F.min(token).alias("sample"))
+        buckets = runs.groupBy("gram").agg(F.sum("n").alias("all"), F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least"))
+        shared = stage(runs.join(buckets.where(F.col("all") > 1), "gram").drop("all"), "shared-runs")
+        mixed = (F.col("kinds") > 1) & (F.col("least") == 1)
+        lists = (
+            found.join(shared, ["gram", "run"])
+            .where((F.col("n") > 1) | mixed)
+            .select(
+                "_id",
+                "_row",
+                F.struct(
+                    "start",
+                    "end",
+                    "gram",
+                    (F.col("n") == 1).alias("single"),
+                    (F.col("kinds") > CROWD).alias("crowded"),
+                    (mixed & (token == F.col("sample"))).alias("compare"),
+                ).alias("run"),
+            )
+            .groupBy("_id", "_row")
+            .agg(F.collect_set("run").alias("runs"))
         )
-        .groupBy("_id", "_row")
-        .agg(F.collect_set("run").alias("runs"))
-    )
-    listed = stage(
-        rows.join(lists, same_document(rows, lists), "left").select(rows["_id"], rows["_row"], "_text", "runs"), "listed"
-    )
+        listed = stage(
+            rows.join(lists, same_document(rows, lists), "left").select(rows["_id"], rows["_row"], "_text", "runs"), "listed"
+        )
+        keep(listed)
     contexts = stage(
         listed.where("runs is not null").dropDuplicates(["_id", "_row"]).mapInArrow(
             _context_rows, f"{place}, gram bigint, single boolean, crowded boolean, context binary"
@@ -261,9 +317,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     few = contexts.where("not crowded").repartition("gram").sortWithinPartitions("gram")
     compared = few.mapInArrow(_compare_groups, f"{place}, end int")
-    passages = contexts.where("crowded").mapInArrow(_passage_rows, f"{place}, passage bigint")
-    twice = passages.groupBy("passage").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    counted = passages.join(twice, "passage").select("_id", "_row", "start", F.col("start").alias("end"))
+    counted = count_crowded(contexts.where("crowded"))
     edges = compared.unionByName(counted).groupBy("_id", "_row").agg(F.collect_list(F.struct("start", "end")).alias("edges"))
     whole = F.transform(F.filter("runs", lambda x: ~x["single"]), lambda x: F.struct(x["start"], x["end"]))
     touched = listed.where("runs is not null")
