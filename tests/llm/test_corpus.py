@@ -6,9 +6,11 @@ import hashlib
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -173,6 +175,20 @@ def test_large_groups_of_near_copies_match_brute_force(spark):
     assert [got[i]["component_id"] for i in range(len(texts))] == group and 1 < len(set(group)) < len(texts)
 
 
+def test_blocks_of_many_small_sets_need_little_memory():
+    """Each set of one side is linked to its equal on the other."""
+    n = 3000
+    sets = [np.arange(i, i + 20, dtype=np.uint64) * np.uint64(7) for i in range(0, 20 * n, 20)]
+    names = [b"%d" % i for i in range(2 * n)]
+    block = pa.table({"node": names, "group": names, "apart": [i < n for i in range(2 * n)], "members": [x.tobytes() for x in sets * 2]})
+    tracemalloc.start()
+    links = near_duplicates._compare_block(block, 80)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert {(r["a"], r["b"]) for r in links.to_pylist()} == {(names[i], names[n + i]) for i in range(n)}
+    assert peak < 64 << 20
+
+
 def test_near_copies_among_many_texts_of_one_template(spark):
     """All texts share 70 of 100 words, which makes none of them near copies; each has one near copy."""
     template, texts = " ".join(f"s{i}" for i in range(70)), []
